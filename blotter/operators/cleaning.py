@@ -70,21 +70,38 @@ def malformed_flags(raw: DataFrame) -> DataFrame:
     )
 
 
-# The clean rows in DuckDB SQL over the raw table incident_records, as a CTE
-# named clean (plus offense_day and offense_month); other statements build on it.
-CLEAN_ROWS_SQL = r"""
+# DuckDB SQL fragments of the cleaning rules, used by the SQL statements that
+# state what the jobs must return.
+def sql_clean_city(c: str = "city") -> str:
+    return f"CASE WHEN {c} IN ('RIVERTON', 'R') THEN 'Riverton' ELSE {c} END"
+
+
+def sql_clean_coordinate(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+def sql_parse_time(c: str = "offense_date") -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')"
+        f" THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END"
+    )
+
+
+def sql_clean_select(location: str = "location") -> str:
+    """The eleven clean columns computed from raw column names."""
+    return (
+        "crime_id, offense_date, agency_crimetype_id, "
+        f"{sql_clean_city()} AS city, state, masked_address, category, "
+        f"{sql_clean_coordinate('coord1')} AS coord1, {sql_clean_coordinate('coord2')} AS coord2, "
+        f"{location} AS location, {sql_parse_time()} AS offense_date_datetime"
+    )
+
+
+# The clean rows over the raw table incident_records as a CTE named clean, and
+# with offense_day and offense_month added as a CTE named periods.
+CLEAN_ROWS_SQL = f"""
 WITH clean AS (
-  SELECT crime_id, offense_date, agency_crimetype_id,
-         CASE WHEN city IN ('RIVERTON', 'R') THEN 'Riverton' ELSE city END AS city,
-         state, masked_address, category,
-         CASE WHEN regexp_full_match(coord1, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(coord1 AS DOUBLE) END AS coord1,
-         CASE WHEN regexp_full_match(coord2, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(coord2 AS DOUBLE) END AS coord2,
-         location,
-         CASE WHEN regexp_full_match(offense_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
-              THEN TRY_CAST(replace(offense_date, 'T', ' ') AS TIMESTAMP) END AS offense_date_datetime
-  FROM incident_records
+  SELECT {sql_clean_select()} FROM incident_records
 ), periods AS (
   SELECT *, CAST(offense_date_datetime AS DATE) AS offense_day,
          CAST(date_trunc('month', offense_date_datetime) AS DATE) AS offense_month
@@ -92,5 +109,5 @@ WITH clean AS (
 )
 """
 
-# The clean rows themselves, in DuckDB SQL.
+# The clean rows themselves.
 CLEAN_SNAPSHOT_SQL = CLEAN_ROWS_SQL + "SELECT * FROM clean"
