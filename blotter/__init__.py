@@ -7,4 +7,10 @@ questions on top of them. Every operator is a DataFrame -> DataFrame function
 built from Spark's own expressions, so Catalyst plans and distributes the work.
 """
 
-__all__ = ["schemas"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs inside tasks (pandas batch functions, the paged-API
+# source) is shipped by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
