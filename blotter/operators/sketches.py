@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import with_offense_periods
+from blotter.operators.scalars import with_scalars
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -85,11 +86,9 @@ def approx_heavy_hitters(df: DataFrame, key: str, phi: float = 0.005, eps: float
         _misra_gries(key, capacity), f"`{key}` string, count long, rows long"
     )
     merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias("approx"))
-    # N is one row; joining it on a constant key broadcasts that single row.
-    total = summaries.agg(F.sum("rows").alias("_n")).withColumn("_k", F.lit(0))
+    total = summaries.agg(F.sum("rows").alias("_n"))
     return (
-        merged.withColumn("_k", F.lit(0))
-        .join(F.broadcast(total), "_k")
+        with_scalars(merged, total)
         .where(F.col("approx") >= (phi - eps) * F.col("_n"))
         .select(key, F.col("approx").cast("bigint").alias("approx_incidents"))
     )
