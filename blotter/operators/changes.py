@@ -114,14 +114,61 @@ def report_lateness_profile(updates: DataFrame) -> DataFrame:
     )
 
 
-def incident_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-    """Version history of every record in the feed, with validity intervals.
+HISTORY_COLUMNS = [
+    "crime_id",
+    "change_id",
+    "updated_at",
+    "change_kind",
+    "agency_crimetype_id",
+    "category",
+    "masked_address",
+    "offense_date_datetime",
+]
+
+
+def history_rows(current: DataFrame, batch: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """Rows to append to the version log for one batch of changes.
+
+    Each distinct change becomes one row with its values cleaned; a record
+    first seen in this batch (not among known_ids) also gets its current
+    clean rows as version-0 rows, with null change_id and updated_at.
+    """
+    changed = distinct_changes(batch).select(
+        "crime_id",
+        "change_id",
+        "updated_at",
+        "change_kind",
+        "agency_crimetype_id",
+        "category",
+        "masked_address",
+        parse_timestamp("offense_date").alias("offense_date_datetime"),
+    )
+    ids = batch.select("crime_id").distinct()
+    if known_ids is not None:
+        ids = ids.join(known_ids, "crime_id", "left_anti")
+    base = current.join(ids, "crime_id", "left_semi").select(
+        "crime_id",
+        F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+        F.lit("snapshot").alias("change_kind"),
+        "agency_crimetype_id",
+        "category",
+        "masked_address",
+        "offense_date_datetime",
+    )
+    return base.unionByName(changed)
+
+
+def versions_from_history(log: DataFrame) -> DataFrame:
+    """Version history with validity intervals, derived from an append-only version log.
 
     Version 0 is each snapshot row of the record (repeats kept); versions
     1, 2, ... are its distinct changes in change_id order. A version is valid
     from its updated_at until the next version's; deletes carry null values.
+    Intervals are derived when read, so appending a change never rewrites an
+    earlier row.
     """
-    changes = distinct_changes(updates)
+    changes = log.where(F.col("change_id").isNotNull()).dropDuplicates(["change_id"])
     by_id = Window.partitionBy("crime_id").orderBy("change_id")
     versions = changes.select(
         "crime_id",
@@ -133,10 +180,10 @@ def incident_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         "agency_crimetype_id",
         "category",
         "masked_address",
-        parse_timestamp("offense_date").alias("offense_date_datetime"),
+        "offense_date_datetime",
     )
     first_update = changes.groupBy("crime_id").agg(F.min_by("updated_at", "change_id").alias("valid_to"))
-    base = snapshot.join(first_update, "crime_id").select(
+    base = log.where(F.col("change_id").isNull()).join(first_update, "crime_id").select(
         "crime_id",
         F.lit(0).alias("version"),
         F.lit(None).cast("bigint").alias("change_id"),
@@ -151,6 +198,11 @@ def incident_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     return base.unionByName(versions)
 
 
+def incident_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """Version history of every record in the feed, from the snapshot and the whole feed."""
+    return versions_from_history(history_rows(snapshot, updates))
+
+
 def month_totals(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("offense_month").agg(F.sum("monthly_crime_type_count").cast("bigint").alias("total"))
 

@@ -58,7 +58,7 @@ def apply_stream_batch(lake: Lake):
         changes.restore(lake, commit)
         if batch.isEmpty():
             return
-        changes.apply_increment(lake, commit, batch, _epoch_label(epoch))
+        changes.apply_increment(lake, commit, batch, _epoch_label(epoch), record_history=False)
 
     return apply
 

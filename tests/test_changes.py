@@ -56,3 +56,12 @@ def test_daily_batches_survive_stops(spark):
     from tests.conftest import duck_rows
 
     assert got == duck_rows(changes.RESUME_AFTER_STOP_SQL, folder)
+
+
+def test_daily_batches_append_the_version_history(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-history")
+    changes.baseline(spark, folder, lake)
+    commit = changes.run_daily_batches(lake, tables.read_incident_updates(spark, folder))
+    table = changes.publish_history(lake, commit.history_log)
+    assert_same_rows(spark.table(table), changes.INCIDENT_VERSIONS_SQL, folder)
