@@ -37,13 +37,18 @@ def repeat_location_sprees(clean: DataFrame, gap_hours: int = 24, min_rows: int
     gap = gap_hours * MICROS_PER_HOUR
     rows = clean.where(
         F.col("masked_address").isNotNull() & F.col("offense_date_datetime").isNotNull() & F.col("crime_id").isNotNull()
-    ).select("masked_address", F.col("offense_date_datetime").alias("ts"), "agency_crimetype_id")
-    rows = rows.withColumn("_bucket", F.trunc(F.to_date("ts"), "month"))
-    runs = runs_by_gap(rows, ["masked_address", "_bucket"], "ts", gap).groupBy("masked_address", "_bucket", "_run").agg(
+    )
+    # Rows at the same address and time always share a run: count them once, so
+    # even copies of one record filling a third of the table are one row here.
+    stamps = rows.groupBy("masked_address", F.col("offense_date_datetime").alias("ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("agency_crimetype_id").alias("types")
+    )
+    stamps = stamps.withColumn("_bucket", F.trunc(F.to_date("ts"), "month"))
+    runs = runs_by_gap(stamps, ["masked_address", "_bucket"], "ts", gap).groupBy("masked_address", "_bucket", "_run").agg(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set("agency_crimetype_id").alias("types"),
+        F.sum("n").alias("n"),
+        F.array_distinct(F.flatten(F.collect_list("types"))).alias("types"),
     )
     w = Window.partitionBy("masked_address").orderBy("start", "_bucket")
     prev_end = F.lag("end").over(w)
@@ -76,7 +81,8 @@ def near_duplicate_reports(clean: DataFrame, window_minutes: int = 60) -> DataFr
         & F.col("masked_address").isNotNull()
         & F.col("offense_date_datetime").isNotNull()
     ).select(*keys, F.col("offense_date_datetime").alias("ts"), "crime_id")
-    rows = rows.withColumn("_bucket", F.to_date("ts"))
+    # Copies of a row link nothing new; dropping them bounds each window by distinct reports.
+    rows = rows.distinct().withColumn("_bucket", F.to_date("ts"))
     in_run = runs_by_gap(rows, [*keys, "_bucket"], "ts", gap, ["crime_id"])
     run_keys = [*keys, "_bucket", "_run"]
     with_root = in_run.withColumn("_root", F.min("crime_id").over(Window.partitionBy(*run_keys)))
