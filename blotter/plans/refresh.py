@@ -50,6 +50,18 @@ class Landed:
 
 
 # -- stage 1: land ---------------------------------------------------------------
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has cores over all cores.
+
+    A large input already arrives as many splits and is left alone (no
+    shuffle); a few unsplit files would otherwise be parsed, compressed and
+    written by one or two tasks, and every later scan of the snapshot would be
+    as narrow.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def land_snapshot(lake: Lake, raw: DataFrame, strict: bool = False) -> Landed:
     """Clean raw records and write them as a new gzip Parquet snapshot version.
 
@@ -73,7 +85,7 @@ def land_snapshot(lake: Lake, raw: DataFrame, strict: bool = False) -> Landed:
         F.count_if("_bad_coord1").alias("malformed_coord1"),
         F.count_if("_bad_coord2").alias("malformed_coord2"),
     )
-    clean = clean_records(observed, strict=strict)
+    clean = spread_small_input(clean_records(observed, strict=strict))
     path = lake.write_version(clean, SNAPSHOT, compression="gzip")
     metrics = dict(obs.get)
     log.info("landed snapshot %s: %s", path, metrics)
