@@ -45,13 +45,13 @@ def apply_changes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     change that is a delete removes the record.
     """
     last = last_changes(updates)
-    kept = snapshot.join(last.select("crime_id"), "crime_id", "left_anti").withColumn(
+    kept = snapshot.join(updates.select("crime_id").distinct(), "crime_id", "left_anti").withColumn(
         "last_change_id", F.lit(None).cast("bigint")
     )
-    upserts = last.where(F.col("change_kind") == "upsert")
-    changed = clean_change_values(upserts).join(
-        upserts.select("crime_id", F.col("change_id").alias("last_change_id")), "crime_id"
+    upserts = last.where(F.col("change_kind") == "upsert").select(
+        "crime_id", *schemas.CHANGE_RECORD_FIELDS, F.col("change_id").alias("last_change_id")
     )
+    changed = clean_records(upserts, keep=["last_change_id"])
     cols = schemas.CLEAN_COLUMNS + ["last_change_id"]
     return kept.select(*cols).unionByName(changed.select(*cols))
 

@@ -29,8 +29,9 @@ def clean_records(
     raw: DataFrame,
     city_map: Mapping[str, str] = parsing.CITY_MAP,
     strict: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Clean raw records into the eleven clean columns.
+    """Clean raw records into the eleven clean columns, plus any `keep` columns.
 
     city goes through the whole-value map; coord1 and coord2 become doubles and
     offense_date_datetime the parsed offense time. Malformed values become null,
@@ -46,7 +47,7 @@ def clean_records(
     )
     if "location" not in raw.columns:
         cleaned = cleaned.withColumn("location", F.lit(None).cast(schemas.LOCATION_TYPE))
-    return cleaned.select(*schemas.CLEAN_COLUMNS)
+    return cleaned.select(*schemas.CLEAN_COLUMNS, *keep)
 
 
 def with_offense_periods(clean: DataFrame, day: bool = True, month: bool = True) -> DataFrame:
