@@ -18,15 +18,17 @@ from blotter.operators.cleaning import with_offense_periods
 LAYOUTS = ("month_category", "category", "month", "none")
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
-    return n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _ranged(df: DataFrame, n: int | None, *cols) -> DataFrame:
+    # Without an explicit count the session's shuffle partitions apply and
+    # adaptive execution may coalesce small ranges into fewer, larger files.
+    return df.repartitionByRange(n, *cols) if n else df.repartitionByRange(*cols)
 
 
 def clustered_by_period(clean: DataFrame, period: str = "month", n: int | None = None) -> DataFrame:
     """Clean rows plus offense_<period>, ordered by (period, category) for a partitioned write."""
     col = f"offense_{period}"
     df = with_offense_periods(clean, day=period == "day", month=period == "month")
-    return df.repartitionByRange(_partitions(df, n), col, "category", "offense_date_datetime").sortWithinPartitions(
+    return _ranged(df, n, col, "category", "offense_date_datetime").sortWithinPartitions(
         col, F.asc_nulls_first("category")
     )
 
@@ -36,11 +38,11 @@ def lay_out(clean: DataFrame, layout: str, n: int | None = None) -> tuple[DataFr
     if layout == "month_category":
         return clustered_by_period(clean, "month", n), ["offense_month"]
     if layout == "category":
-        df = clean.repartitionByRange(_partitions(clean, n), "category", "offense_date_datetime")
+        df = _ranged(clean, n, "category", "offense_date_datetime")
         return df.sortWithinPartitions(F.asc_nulls_first("category")), []
     if layout == "month":
         df = with_offense_periods(clean, day=False)
-        return df.repartitionByRange(_partitions(df, n), "offense_month", "offense_date_datetime"), ["offense_month"]
+        return _ranged(df, n, "offense_month", "offense_date_datetime"), ["offense_month"]
     if layout == "none":
         return clean, []
     raise ValueError(f"unknown layout {layout!r}; expected one of {', '.join(LAYOUTS)}")
