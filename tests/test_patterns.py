@@ -86,11 +86,16 @@ def test_sprees_stitch_across_month_buckets(spark):
     assert got == [(t, 3, 1), (t + dt.timedelta(hours=80), 3, 1)]
 
 
-def test_hotspot_clusters_assign_every_point(spark):
+def test_hotspot_clusters_assign_every_point_to_its_nearest_centre(spark):
+    import numpy as np
+
     clean = clean_records(tables.read_incident_records(spark, source("sf0.01")))
-    out = patterns.hotspot_clusters(spark, source("sf0.01")).collect()
+    out = sorted(patterns.hotspot_clusters(spark, source("sf0.01")).collect())
     assert len(out) == 8
-    assert sum(r.incidents for r in out) == models.mappable_points(clean).count()
+    points = np.array([(r.coord1, r.coord2) for r in models.mappable_points(clean).select("coord1", "coord2").collect()])
+    centres = np.array([(r.centre_lat, r.centre_lon) for r in out])
+    nearest = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert [r.incidents for r in out] == [int((nearest == i).sum()) for i in range(len(out))]
     for r in out:
         assert 41 < r.centre_lat < 42 and -89 < r.centre_lon < -88
 
