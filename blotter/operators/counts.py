@@ -105,7 +105,7 @@ def sql_temp_view(spark: SparkSession, df: DataFrame, name: str, query: str) ->
     return spark.sql(query)
 
 
-# The reference query text for the monthly count, grouping by ordinal.
+# The monthly count as Spark SQL over a named view, grouping by ordinal.
 MONTHLY_COUNTS_VIEW_SQL = """
 SELECT agency_crimetype_id AS crime_type,
        trunc(offense_day, 'MM') AS offense_month,
