@@ -126,14 +126,9 @@ HISTORY_COLUMNS = [
 ]
 
 
-def history_rows(current: DataFrame, batch: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
-    """Rows to append to the version log for one batch of changes.
-
-    Each distinct change becomes one row with its values cleaned; a record
-    first seen in this batch (not among known_ids) also gets its current
-    clean rows as version-0 rows, with null change_id and updated_at.
-    """
-    changed = distinct_changes(batch).select(
+def history_change_rows(batch: DataFrame) -> DataFrame:
+    """One version-log row per distinct change of a batch, its values cleaned."""
+    return distinct_changes(batch).select(
         "crime_id",
         "change_id",
         "updated_at",
@@ -143,10 +138,11 @@ def history_rows(current: DataFrame, batch: DataFrame, known_ids: DataFrame | No
         "masked_address",
         parse_timestamp("offense_date").alias("offense_date_datetime"),
     )
-    ids = batch.select("crime_id").distinct()
-    if known_ids is not None:
-        ids = ids.join(known_ids, "crime_id", "left_anti")
-    base = current.join(ids, "crime_id", "left_semi").select(
+
+
+def history_base_rows(current: DataFrame, ids: DataFrame) -> DataFrame:
+    """Version-0 log rows: the current clean rows of the given crime ids (repeats kept)."""
+    return current.join(ids, "crime_id", "left_semi").select(
         "crime_id",
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
@@ -156,7 +152,19 @@ def history_rows(current: DataFrame, batch: DataFrame, known_ids: DataFrame | No
         "masked_address",
         "offense_date_datetime",
     )
-    return base.unionByName(changed)
+
+
+def history_rows(current: DataFrame, batch: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """Rows to append to the version log for one batch of changes.
+
+    Each distinct change becomes one row with its values cleaned; a record
+    first seen in this batch (not among known_ids) also gets its current
+    clean rows as version-0 rows, with null change_id and updated_at.
+    """
+    ids = batch.select("crime_id").distinct()
+    if known_ids is not None:
+        ids = ids.join(known_ids, "crime_id", "left_anti")
+    return history_base_rows(current, ids).unionByName(history_change_rows(batch))
 
 
 def versions_from_history(log: DataFrame) -> DataFrame:
