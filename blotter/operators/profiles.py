@@ -190,3 +190,26 @@ def dense_category_month_grid(clean: DataFrame) -> DataFrame:
     return grid.join(counts, ["category", "offense_month"], "left").select(
         "category", "offense_month", F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents")
     )
+
+
+def address_category_mix(clean: DataFrame, k: int = 20) -> DataFrame:
+    """For the k busiest addresses, the count and share of each category at the address.
+
+    The top addresses are found as in address_repeat_top; their rows are then
+    grouped by category (a null category is a category).
+    """
+    top = address_repeat_top(clean, k).select("rank", "masked_address", F.col("incidents").alias("_all"))
+    rows = clean.where(F.col("masked_address").isNotNull() & F.col("crime_id").isNotNull())
+    per_category = rows.join(F.broadcast(top.select("masked_address")), "masked_address", "left_semi").groupBy(
+        "masked_address", "category"
+    ).agg(F.count(F.lit(1)).alias("incidents"))
+    return per_category.join(F.broadcast(top), "masked_address").select(
+        "rank", "masked_address", "category", "incidents", (F.col("incidents") / F.col("_all")).alias("share")
+    )
+
+
+def category_hour_profile(clean: DataFrame) -> DataFrame:
+    """Incidents per category and hour of the offense time, for shift planning."""
+    ts = F.col("offense_date_datetime")
+    rows = clean.where(ts.isNotNull() & F.col("crime_id").isNotNull())
+    return rows.groupBy("category", F.hour(ts).cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("incidents"))

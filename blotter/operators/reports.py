@@ -164,3 +164,15 @@ def monthly_counts_vs_staffing(monthly: DataFrame, staffing: DataFrame) -> DataF
         officers.alias("sworn_officers"),
         F.when(officers != 0, incidents * 100 / officers).alias("incidents_per_100_officers"),
     )
+
+
+def monthly_type_share(monthly: DataFrame) -> DataFrame:
+    """Each type's share of its month's total, over months that are not null."""
+    rows = monthly.where(F.col("offense_month").isNotNull())
+    month_sum = F.sum(COUNT).over(Window.partitionBy("offense_month"))
+    return rows.select(
+        "crime_type",
+        "offense_month",
+        COUNT,
+        F.try_divide(F.col(COUNT).cast("double"), month_sum.cast("double")).alias("share"),
+    )

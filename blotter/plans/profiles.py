@@ -149,6 +149,16 @@ def approx_heavy_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_heavy_addresses(_clean(spark, source_dir))
 
 
+def address_category_mix(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Category mix at the k busiest block addresses."""
+    return profiles.address_category_mix(_clean(spark, source_dir), k)
+
+
+def category_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per category and hour of day."""
+    return profiles.category_hour_profile(_clean(spark, source_dir))
+
+
 # -- the same results in DuckDB SQL over the raw tables ---------------------------------
 _P = CLEAN_ROWS_SQL
 
@@ -289,3 +299,19 @@ SELECT lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS normal_form,
        list_sort(list(DISTINCT category)) AS spellings, count(*) AS row_count
 FROM incident_records WHERE category IS NOT NULL GROUP BY 1
 HAVING count(DISTINCT category) >= 2"""
+
+ADDRESS_CATEGORY_MIX_SQL = _P + """
+, top AS (
+  SELECT CAST(row_number() OVER (ORDER BY incidents DESC, masked_address ASC) AS INTEGER) AS rank,
+         masked_address, incidents
+  FROM (SELECT masked_address, count(*) AS incidents FROM clean
+        WHERE masked_address IS NOT NULL AND crime_id IS NOT NULL GROUP BY 1)
+  QUALIFY rank <= 20
+)
+SELECT t.rank, c.masked_address, c.category, count(*) AS incidents, count(*) / any_value(t.incidents) AS share
+FROM clean c JOIN top t ON t.masked_address = c.masked_address
+WHERE c.crime_id IS NOT NULL GROUP BY t.rank, c.masked_address, c.category"""
+
+CATEGORY_HOUR_PROFILE_SQL = _P + """
+SELECT category, CAST(hour(offense_date_datetime) AS INTEGER) AS hour, count(*) AS incidents
+FROM clean WHERE offense_date_datetime IS NOT NULL AND crime_id IS NOT NULL GROUP BY 1, 2"""

@@ -88,6 +88,11 @@ def monthly_counts_vs_staffing(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def monthly_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each type's share of its month's incidents."""
+    return reports.monthly_type_share(monthly_from_source(spark, source_dir))
+
+
 def counts_for_range(curated: DataFrame, start_month: dt.date, end_month: dt.date) -> DataFrame:
     """Monthly type counts of the curated rows in [start_month, end_month].
 
@@ -204,3 +209,9 @@ LEFT JOIN (SELECT offense_month, sum({_C}) AS total FROM monthly GROUP BY 1) t O
 
 MONTHLY_COUNTS_FOR_RANGE_SQL = _M + """
 SELECT * FROM monthly WHERE offense_month BETWEEN DATE '2022-01-01' AND DATE '2022-12-01'"""
+
+MONTHLY_TYPE_SHARE_SQL = _M + f"""
+SELECT crime_type, offense_month, {_C},
+       CASE WHEN sum({_C}) OVER (PARTITION BY offense_month) = 0 THEN NULL
+            ELSE CAST({_C} AS DOUBLE) / sum({_C}) OVER (PARTITION BY offense_month) END AS share
+FROM monthly WHERE offense_month IS NOT NULL"""

@@ -27,6 +27,8 @@ CASES = [
     (profiles.conflicting_crime_ids, profiles.CONFLICTING_CRIME_IDS_SQL),
     (profiles.type_category_conflicts, profiles.TYPE_CATEGORY_CONFLICTS_SQL),
     (profiles.category_spelling_variants, profiles.CATEGORY_SPELLING_VARIANTS_SQL),
+    (profiles.address_category_mix, profiles.ADDRESS_CATEGORY_MIX_SQL),
+    (profiles.category_hour_profile, profiles.CATEGORY_HOUR_PROFILE_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (reports.category_year_over_year, reports.CATEGORY_YEAR_OVER_YEAR_SQL),
     (reports.monthly_counts_vs_staffing, reports.MONTHLY_COUNTS_VS_STAFFING_SQL),
     (reports.monthly_counts_for_range, reports.MONTHLY_COUNTS_FOR_RANGE_SQL),
+    (reports.monthly_type_share, reports.MONTHLY_TYPE_SHARE_SQL),
 ]
 
 
