@@ -206,6 +206,8 @@ def daily_report_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("daily_crimes").alias("incidents"),
     )
     path = lake.write_version(report, DAILY_REPORT)
+    # The report's name now points at the new folder; the previous folder is no longer served.
+    lake.register(DAILY_REPORT, path, report.schema)
     return spark.read.parquet(path)
 
 

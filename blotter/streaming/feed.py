@@ -144,7 +144,9 @@ def streaming_late_reports(spark: SparkSession, source_dir: str, threshold_days:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    flagged = spark.read.parquet(out)
+    lake.register(LATE, out, flagged.schema)
+    return flagged
 
 
 # -- the same results in DuckDB SQL over the raw tables ---------------------------------
