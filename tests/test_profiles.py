@@ -36,3 +36,18 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_duckdb(spark, job, sql, folder):
     assert_same_rows(job(spark, source(folder)), sql, source(folder))
+
+
+@pytest.mark.parametrize("zone", ["America/Chicago", "Asia/Kolkata"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, zone):
+    from blotter.plans import changes
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        folder = source("sf0.001")
+        assert_same_rows(profiles.hour_weekday_profile(spark, folder), profiles.HOUR_WEEKDAY_PROFILE_SQL, folder)
+        assert_same_rows(changes.report_lateness_profile(spark, folder), changes.REPORT_LATENESS_PROFILE_SQL, folder)
+        assert_same_rows(profiles.rolling_category_average(spark, folder), profiles.ROLLING_CATEGORY_AVERAGE_SQL, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
