@@ -110,3 +110,15 @@ def test_declared_read_fails_on_missing_column(spark, edge_raw):
     edge_raw.drop("category").createOrReplaceTempView("no_category")
     with pytest.raises(MissingColumnError, match="category"):
         read_table_declared(spark, "no_category", schemas.RAW_RECORD_SCHEMA)
+
+
+def test_counts_do_not_depend_on_input_partitioning(spark):
+    from blotter.sources import tables
+    from tests.conftest import spark_rows
+
+    raw = tables.read_incident_records(spark, source("sf0.001"))
+    base = spark_rows(counts.monthly_type_counts(cleaning.clean_records(raw)))
+    for n in (1, 7, 23):
+        assert spark_rows(counts.monthly_type_counts(cleaning.clean_records(raw.repartition(n)))) == base
+    total = sum(r[3] for r in base)
+    assert total == raw.where("crime_id IS NOT NULL").count()
