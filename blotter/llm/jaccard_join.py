@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import words as W
@@ -264,3 +264,8 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, perc
         .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
     )
     return settle(overlap.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b"))
+
+
+def group_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of every document of a folder."""
+    return ngram_jaccard_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
