@@ -6,8 +6,7 @@ shuffled. The order is also cut into fragments: a pair's overlap is counted in e
 own and the counts are summed, so no task holds the whole sets of many documents.
 
 Groups of thousands of near copies would give millions of pairs. Equal sets are therefore joined
-once; each list of documents that share an n-gram is first linked through its first member and from
-neighbour to neighbour; only pairs that are still in different groups are then compared, after
+once; each list of documents that share an n-gram is first linked through its first member; only pairs that are still in different groups are then compared, after
 a length test and a bitmap test that rule out most of them. No link between groups is lost.
 """
 
@@ -27,12 +26,17 @@ from blotter.operators.graph import connected_components
 #: N-grams counted in one go by a task before it reports those that it met more than once.
 COUNTED_AT_ONCE = 8_000_000
 BITMAP_BYTES = 32
+WIDE_BYTES = 256
+#: Bits of the bitmap that tells tasks which documents' n-grams are needed.
+SLOTS = 1 << 26
 
 
-def _set_bitmaps(doc: np.ndarray, gram: np.ndarray, count: int) -> np.ndarray:
-    """Per document, the parity of its n-grams in each of 256 bins."""
-    bins = np.bincount(doc * (8 * BITMAP_BYTES) + (gram & np.uint64(8 * BITMAP_BYTES - 1)).astype(np.int64), minlength=count * 8 * BITMAP_BYTES)
-    return np.packbits((bins & 1).astype(bool).reshape(count, -1), axis=1)
+def _set_bitmaps(doc: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per document, the parity of its n-grams in each of many bins, and in bins folded into BITMAP_BYTES."""
+    bits = np.zeros(count * WIDE_BYTES, np.uint8)
+    bins = (gram & np.uint64(8 * WIDE_BYTES - 1)).astype(np.int64)
+    np.bitwise_xor.at(bits, doc * WIDE_BYTES + (bins >> 3), np.left_shift(1, bins & 7).astype(np.uint8))
+    return bits.view(np.int64), np.bitwise_xor.reduce(bits.reshape(count, -1, BITMAP_BYTES), axis=1)
 
 
 def _signatures(doc: np.ndarray, gram: np.ndarray, count: int) -> np.ndarray:
@@ -49,7 +53,7 @@ def _describe(size: int):
         gram, count = np.unique(np.concatenate(found), return_counts=True)
         gram, count = gram[count > 1].view(np.int64), count[count > 1]
         none = pa.nulls(len(gram), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(gram), pa.binary()), pa.array(gram), pa.array(count)], names=["id", "n", "signature", "bitmap", "gram", "times"])
+        return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(gram), pa.binary()), pa.nulls(len(gram), pa.list_(pa.int64())), pa.array(gram), pa.array(count)], names=["id", "n", "signature", "bitmap", "wide", "gram", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -59,8 +63,10 @@ def _describe(size: int):
                 count = len(piece.offsets) - 1
                 n = np.bincount(doc, minlength=count)
                 none = pa.nulls(count, pa.int64())
-                bitmap = pa.array([x.tobytes() for x in _set_bitmaps(doc, gram, count)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first, count), pa.array(n), pa.array(_signatures(doc, gram, count)), bitmap, none, none], names=["id", "n", "signature", "bitmap", "gram", "times"])
+                wide, folded = _set_bitmaps(doc, gram, count)
+                wide = pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * (WIDE_BYTES // 8)), pa.array(wide))
+                bitmap = pa.array([x.tobytes() for x in folded], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first, count), pa.array(n), pa.array(_signatures(doc, gram, count)), bitmap, wide, none, none], names=["id", "n", "signature", "bitmap", "wide", "gram", "times"])
                 found.append(gram)
                 held += len(gram)
                 if held >= COUNTED_AT_ONCE:
@@ -99,7 +105,7 @@ def _rarest_first(size: int, percent: int, frequent):
 
 
 def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by (gram, signature), those of n-grams in two sets or more, with the list's first and the previous set."""
+    """Of rows sorted by (gram, signature), those of n-grams in two sets or more, with the first set of the list."""
     gram, sig = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def shared(gram: np.ndarray, sig: np.ndarray) -> pa.RecordBatch:
@@ -111,9 +117,7 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(start)
         size = np.diff(np.append(at, len(gram)))
         many = np.repeat(size > 1, size)
-        first, before = sig[np.repeat(at, size)], np.concatenate((sig[:1], sig[:-1]))
-        before = np.where(start, sig, before)
-        return pa.RecordBatch.from_arrays([pa.array(x[many]) for x in (gram, sig, first, before)], names=["gram", "signature", "first", "before"])
+        return pa.RecordBatch.from_arrays([pa.array(x[many]) for x in (gram, sig, sig[np.repeat(at, size)])], names=["gram", "signature", "first"])
 
     for batch in batches:
         gram = np.concatenate((gram, batch.column(0).to_numpy()))
@@ -172,12 +176,15 @@ def _crossing(percent: int):
     return run
 
 
-def _segments(size: int, fragments: int):
-    """(signature, fragment, n-grams): each set cut where the order of n-grams is cut."""
+def _segments(size: int, fragments: int, needed):
+    """(signature, fragment, n-grams) of the needed sets: each is cut where the order of n-grams is cut."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = needed.value
         for batch in batches:
-            for piece in W.words(batch.column(0), lower=True):
+            slot = batch.column(1).to_numpy()
+            texts = batch.column(0).filter(pa.array(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1))
+            for piece in W.words(texts, lower=True):
                 doc, gram = W.shingles(piece, size)
                 count = len(piece.offsets) - 1
                 key = doc * fragments + (gram % np.uint64(fragments)).astype(np.int64)
@@ -204,13 +211,20 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    found = settle(docs.mapInArrow(_describe(size), f"id {kind}, n long, signature long, bitmap binary, gram long, times long"))
-    rows = found.where("gram is null").select("id", "n", "signature", "bitmap")
-    sets = rows.where("n > 0").groupBy("signature").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("bitmap").alias("bitmap"))
-
-    total = rows.agg(F.sum("n")).first()[0] or 0
-    often = found.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= max(16, total // frequent_limit))
-    table = often.toArrow().sort_by("gram")
+    found = settle(docs.mapInArrow(_describe(size), f"id {kind}, n long, signature long, bitmap binary, wide array<long>, gram long, times long"))
+    rows = found.where("gram is null").select("id", "n", "signature", "bitmap", "wide")
+    sets = settle(rows.where("n > 0").groupBy("signature").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("wide").alias("wide")))
+
+    often = found.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times")).where("times >= 4")
+    often = settle(often.withColumn("power", F.floor(F.log2("times"))))
+    least, held = 64, 0
+    for power, count in sorted(often.groupBy("power").count().collect(), reverse=True):
+        held += count
+        if held > frequent_limit:
+            break
+        least = power
+    often = often.where(F.col("power") >= least).select("gram", "times")
+    table = often.toArrow()
     grams, times = table["gram"].to_numpy().view(np.uint64), table["times"].to_numpy()
     order = np.argsort(grams)
     frequent = spark.sparkContext.broadcast((grams[order], times[order]))
@@ -220,13 +234,12 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .mapInArrow(_rarest_first(size, percent, frequent), "gram long, signature long")
         .repartition("gram")
         .sortWithinPartitions("gram", "signature")
-        .mapInArrow(_lists, "gram long, signature long, first long, before long")
+        .mapInArrow(_lists, "gram long, signature long, first long")
     )
-    near = lists.select(F.explode(F.array("first", "before")).alias("a"), F.col("signature").alias("b"))
-    links = _similar(docs, sets, near.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), size, percent, fragments)
+    links = _similar(docs, sets, lists.where("first < signature").select(F.col("first").alias("a"), F.col("signature").alias("b")).distinct(), size, percent, fragments)
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "signature")
 
-    known = sets.drop("id").join(groups, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
+    known = sets.drop("id", "wide").join(groups, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     apart = (
         lists.select("gram", "signature")
         .join(known, "signature")
@@ -246,17 +259,34 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def _marked(ids: DataFrame):
+    """(a broadcast bitmap that marks the ids' slots, the expression of a row's slot).
+
+    The bitmap has SLOTS bits however many ids there are. Other ids can share a marked slot, so whoever uses it
+    gets all that is needed and some more.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    parts = ids.groupBy(F.bitmap_bucket_number(slot + 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits")).collect()
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    for part, own in parts:
+        bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(bits), slot
+
+
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int, fragments: int) -> DataFrame:
     """The pairs of signatures whose overlap, summed over the fragments, reaches the similarity."""
-    sizes = sets.select("signature", "n")
+    known = sets.select("signature", "n", "wide")
+    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    both = F.col("n_a") + F.col("n_b")
     pairs = (
-        pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-        .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        pairs.join(known.toDF("a", "n_a", "wide_a"), "a").join(known.toDF("b", "n_b", "wide_b"), "b")
+        .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((both - apart) * (100 + percent) >= 2 * percent * both))
     )
-    pairs = settle(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
-    texts = docs.join(sets.join(needed, "signature", "left_semi").select("id"), "id", "left_semi").select("text")
-    segments = settle(texts.mapInArrow(_segments(size, fragments), "signature long, fragment long, grams array<long>")).where("size(grams) > 0").dropDuplicates(["signature", "fragment"])
+    pairs = settle(pairs.select("a", "b", "n_a", "n_b"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
+    needed, slot = _marked(sets.join(ends, "signature", "left_semi").select("id"))
+    segments = docs.select("text", slot.alias("slot")).mapInArrow(_segments(size, fragments, needed), "signature long, fragment long, grams array<long>")
+    segments = settle(segments.where("size(grams) > 0").join(ends, "signature", "left_semi").dropDuplicates(["signature", "fragment"]))
     overlap = (
         pairs.join(segments.toDF("a", "fragment", "grams_a"), "a")
         .join(segments.toDF("b", "fragment", "grams_b"), ["b", "fragment"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,12 @@ def use_checkpoint_folder(spark: SparkSession) -> None:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and go on from there, so that lost executors cost no earlier work."""
-    use_checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    """Write the rows to the shared checkpoint folder and go on from there, so that lost executors cost no earlier work.
+
+    Unlike checkpoint(), which counts the rows first and then computes them again, this computes them once.
+    """
+    spark = df.sparkSession
+    use_checkpoint_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/rows-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
