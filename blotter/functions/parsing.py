@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 CITY_MAP = {"RIVERTON": "Riverton", "R": "Riverton"}
 
 # An offense time: yyyy-MM-ddTHH:mm:ss with an optional fraction of up to six digits.
-OFFENSE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+OFFENSE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

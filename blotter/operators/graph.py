@@ -15,11 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NoConvergenceError(RuntimeError):
-    """Labels still changed after the allowed number of rounds."""
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node on an edge; component is the least node id."""
     both = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -29,7 +25,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .checkpoint()
     )
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only decrease, so this ends
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
         lowered = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
@@ -42,4 +38,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = jumped
         if changed.isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise NoConvergenceError(f"connected components did not converge in {max_rounds} rounds")

@@ -44,9 +44,9 @@ def hotspot_clusters(clean: DataFrame, k: int = 8, seed: int = 7, max_iter: int
 def forecast_monthly_counts(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast the next `horizon` monthly totals of every category label.
 
-    Each label's forecast for month m is its total in m minus one year, scaled
-    by the ratio of its last twelve months to the twelve before (1 when that
-    earlier year is empty). Labels are compared exactly; a null label is one.
+    Each label's forecast for month m is its total in the same month of the last
+    year (0 if it had none), scaled once for each year ahead by the ratio of its last twelve
+    months to the twelve before (1 when that earlier year is empty). Labels are compared exactly; a null label is one.
     """
     totals = monthly.where(F.col("offense_month").isNotNull()).groupBy("crime_type_category", "offense_month").agg(
         F.sum(COUNT).alias("total")
@@ -56,15 +56,22 @@ def forecast_monthly_counts(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     age = F.months_between("last_month", "offense_month").cast("int")
     recent = F.sum(F.when(age < 12, F.col("total")).otherwise(0)).over(label_w)
     before = F.sum(F.when((age >= 12) & (age < 24), F.col("total")).otherwise(0)).over(label_w)
-    scaled = with_last.withColumns({"_age": age, "_growth": F.when(before > 0, recent / before).otherwise(1.0)})
-    base = scaled.where(F.col("_age") < horizon).select(
+    labels = with_last.select(
+        "crime_type_category", "last_month", F.when(before > 0, recent / before).otherwise(1.0).alias("trend")
+    ).distinct()
+    ahead = labels.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    same_month = F.add_months("last_month", (F.col("_ahead") - 1) % 12 - 11)
+    years = F.ceil(F.col("_ahead") / 12)
+    past = totals.select(F.col("crime_type_category").alias("_label"), F.col("offense_month").alias("_month"), "total")
+    known = ahead.join(past, F.col("crime_type_category").eqNullSafe(F.col("_label")) & (same_month == F.col("_month")), "left")
+    last_year = F.coalesce("total", F.lit(0))
+    return known.select(
         "crime_type_category",
-        F.add_months("offense_month", 12).alias("forecast_month"),
-        (F.col("total") * F.col("_growth")).alias("forecast"),
-        F.col("total").alias("same_month_last_year"),
-        F.col("_growth").alias("trend"),
+        F.add_months("last_month", F.col("_ahead")).alias("forecast_month"),
+        (last_year * F.pow("trend", years)).alias("forecast"),
+        last_year.alias("same_month_last_year"),
+        "trend",
     )
-    return base
 
 
 def impute_missing_category(clean: DataFrame) -> DataFrame:

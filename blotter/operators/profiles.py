@@ -98,7 +98,7 @@ def address_repeat_top(clean: DataFrame, k: int = 20) -> DataFrame:
 
 def _cell(text: str) -> F.Column:
     # Exact decimal arithmetic on the text, so 41.349999 lands in cell 4134.
-    return F.floor(F.col(text).try_cast("decimal(38,18)") * F.lit(100)).cast("bigint")
+    return F.floor(F.col(text).try_cast("decimal(38,28)") * F.lit(100)).cast("bigint")
 
 
 def geo_hotspot_cells(raw: DataFrame) -> DataFrame:

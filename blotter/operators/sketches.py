@@ -15,11 +15,10 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import with_offense_periods
-from blotter.operators.scalars import with_scalars
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -85,11 +84,10 @@ def approx_heavy_hitters(df: DataFrame, key: str, phi: float = 0.005, eps: float
     summaries = values.mapInPandas(
         _misra_gries(key, capacity), f"`{key}` string, count long, rows long"
     )
-    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias("approx"))
-    total = summaries.agg(F.sum("rows").alias("_n"))
+    merged = summaries.groupBy(key).agg(F.sum("count").alias("approx"), F.sum("rows").alias("_rows"))
     return (
-        with_scalars(merged, total)
-        .where(F.col("approx") >= (phi - eps) * F.col("_n"))
+        merged.withColumn("_n", F.sum("_rows").over(Window.partitionBy()))  # at most capacity rows per task are left
+        .where(F.col(key).isNotNull() & (F.col("approx") >= (phi - eps) * F.col("_n")))
         .select(key, F.col("approx").cast("bigint").alias("approx_incidents"))
     )
 

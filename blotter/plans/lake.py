@@ -25,7 +25,7 @@ LAKE_SETTING = "spark.blotter.lake"
 class Lake:
     """Versioned Parquet folders plus the catalog tables that point at them."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "blotter"):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "blotter", job: str = "monthly_counts"):
         self.spark = spark
         if root is None:
             root = spark.conf.get(LAKE_SETTING, None)
@@ -33,6 +33,8 @@ class Lake:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/blotter_lake"
         self.root = root.rstrip("/")
         self.database = database
+        self.state = f"{self.root}/_state/{job}"  # commits of one job; jobs do not share them
+        self.written: dict[str, str] = {}  # the last version of each name that this object wrote
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     # -- paths -----------------------------------------------------------------
@@ -83,6 +85,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.written[name] = path
         return path
 
     def table(self, name: str) -> str:

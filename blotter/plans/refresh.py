@@ -50,18 +50,6 @@ class Landed:
 
 
 # -- stage 1: land ---------------------------------------------------------------
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than the cluster has cores over all cores.
-
-    A large input already arrives as many splits and is left alone (no
-    shuffle); a few unsplit files would otherwise be parsed, compressed and
-    written by one or two tasks, and every later scan of the snapshot would be
-    as narrow.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def land_snapshot(lake: Lake, raw: DataFrame, strict: bool = False) -> Landed:
     """Clean raw records and write them as a new gzip Parquet snapshot version.
 
@@ -85,7 +73,7 @@ def land_snapshot(lake: Lake, raw: DataFrame, strict: bool = False) -> Landed:
         F.count_if("_bad_coord1").alias("malformed_coord1"),
         F.count_if("_bad_coord2").alias("malformed_coord2"),
     )
-    clean = spread_small_input(clean_records(observed, strict=strict))
+    clean = clean_records(observed, strict=strict)
     path = lake.write_version(clean, SNAPSHOT, compression="gzip")
     metrics = dict(obs.get)
     log.info("landed snapshot %s: %s", path, metrics)
@@ -158,17 +146,18 @@ def monthly_type_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Daily end-to-end refresh; every stage replaces its output only once written.
 
-    After publishing, the result is checked: its counts must sum to the
+    Before it is published, the result is checked: its counts must sum to the
     snapshot's non-null crime ids, observed while the snapshot was written.
     """
     lake = lake or Lake(spark)
     landed, external = _upstream_external(spark, source_dir, lake)
     curated = build_curated(lake, external, "month")
-    result = publish_monthly(lake, curated)
-    published = spark.table(result).agg(F.coalesce(F.sum("monthly_crime_type_count"), F.lit(0))).first()[0]
-    if published != landed.metrics.get("non_null_ids"):
-        raise CountCheckError(f"published {published} incidents, snapshot has {landed.metrics.get('non_null_ids')}")
-    return spark.table(result)
+    path = lake.write_version(monthly_counts_from_table(spark, curated), MONTHLY_RESULT)
+    counts = spark.read.parquet(path)
+    counted = counts.agg(F.coalesce(F.sum("monthly_crime_type_count"), F.lit(0))).first()[0]
+    if counted != landed.metrics.get("non_null_ids"):
+        raise CountCheckError(f"counted {counted} incidents, snapshot has {landed.metrics.get('non_null_ids')}")
+    return spark.table(lake.register(MONTHLY_RESULT, path, counts.schema))
 
 
 pipeline_full_refresh = full_refresh

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.functions.parsing import parse_timestamp
 from blotter.operators.changes import days_between
-from blotter.plans import changes, refresh
+from blotter.plans import changes
 from blotter.plans.lake import Lake
 
 FEED_FILES = "incident_updates*.parquet"
@@ -28,11 +28,11 @@ LATE = "late_reports"
 def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str = FEED_FILES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of change rows from the feed files of a folder, in the declared schema."""
-    reader = spark.readStream.schema(schemas.UPDATES_SCHEMA).option("pathGlobFilter", file_glob)
+    """Stream of change rows from the feed files, or table folders, of a folder, in the declared schema."""
+    reader = spark.readStream.schema(schemas.UPDATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")  # a match may be a file or a folder of part files
 
 
 def latest_change_per_record(stream: DataFrame) -> DataFrame:
@@ -81,10 +81,10 @@ def run_monthly_counts_stream(
 
 def streaming_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Baseline from the snapshot, then keep the monthly counts current from the streamed feed."""
-    lake = Lake(spark)
+    lake = Lake(spark, job="streaming_monthly_counts")
     changes.baseline(spark, source_dir, lake)
     run_monthly_counts_stream(lake, source_dir, lake.new_version_path("_streams/monthly_counts"))
-    return spark.table(lake.table(refresh.MONTHLY_RESULT))
+    return changes.committed_counts(lake)
 
 
 def hourly_change_counts(stream: DataFrame) -> DataFrame:
