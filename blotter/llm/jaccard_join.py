@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import words as W
@@ -31,12 +31,18 @@ WIDE_BYTES = 256
 SLOTS = 1 << 26
 
 
-def _set_bitmaps(doc: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per document, the parity of its n-grams in each of many bins, and in bins folded into BITMAP_BYTES."""
-    bits = np.zeros(count * WIDE_BYTES, np.uint8)
-    bins = (gram & np.uint64(8 * WIDE_BYTES - 1)).astype(np.int64)
-    np.bitwise_xor.at(bits, doc * WIDE_BYTES + (bins >> 3), np.left_shift(1, bins & 7).astype(np.uint8))
-    return bits.view(np.int64), np.bitwise_xor.reduce(bits.reshape(count, -1, BITMAP_BYTES), axis=1)
+def _set_bitmaps(doc: np.ndarray, gram: np.ndarray, n: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """Per document, the parity of its n-grams in each of many bins, and in bins folded into BITMAP_BYTES.
+
+    Bins are a power of two and at least twice the n-grams, so that bitmaps of long documents tell as much.
+    """
+    width = np.maximum(WIDE_BYTES, 1 << np.ceil(np.log2(np.maximum(n, 1) / 4)).astype(np.int64).clip(0))
+    start = np.concatenate((np.zeros(1, np.int64), np.cumsum(width)))
+    bits = np.zeros(start[-1], np.uint8)
+    bins = (gram & (8 * width[doc] - 1).astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(bits, start[doc] + (bins >> 3), np.left_shift(1, bins & 7).astype(np.uint8))
+    wide = pa.ListArray.from_arrays(pa.array((start // 8).astype(np.int32)), pa.array(bits.view(np.int64)))
+    return wide, np.bitwise_xor.reduceat(bits.reshape(-1, BITMAP_BYTES), start[:-1] // BITMAP_BYTES, axis=0)
 
 
 def _signatures(doc: np.ndarray, gram: np.ndarray, count: int) -> np.ndarray:
@@ -63,8 +69,7 @@ def _describe(size: int):
                 count = len(piece.offsets) - 1
                 n = np.bincount(doc, minlength=count)
                 none = pa.nulls(count, pa.int64())
-                wide, folded = _set_bitmaps(doc, gram, count)
-                wide = pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * (WIDE_BYTES // 8)), pa.array(wide))
+                wide, folded = _set_bitmaps(doc, gram, n)
                 bitmap = pa.array([x.tobytes() for x in folded], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first, count), pa.array(n), pa.array(_signatures(doc, gram, count)), bitmap, wide, none, none], names=["id", "n", "signature", "bitmap", "wide", "gram", "times"])
                 found.append(gram)
@@ -177,24 +182,35 @@ def _crossing(percent: int):
 
 
 def _segments(size: int, fragments: int, needed):
-    """(signature, fragment, n-grams) of the needed sets: each is cut where the order of n-grams is cut."""
+    """(signature, fragment, n-grams) of the needed sets: each is cut where the order of n-grams is cut.
+
+    A task reports equal sets once; different tasks may report the same set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = needed.value
+        known = np.zeros(0, np.int64)
         for batch in batches:
             slot = batch.column(1).to_numpy()
             texts = batch.column(0).filter(pa.array(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1))
             for piece in W.words(texts, lower=True):
                 doc, gram = W.shingles(piece, size)
                 count = len(piece.offsets) - 1
+                signature = _signatures(doc, gram, count)
+                new = np.zeros(count, bool)
+                new[np.unique(signature, return_index=True)[1]] = True
+                new &= ~np.isin(signature, known)
+                known = np.concatenate((known, signature[new]))
+                doc, gram = doc[new[doc]], gram[new[doc]]
                 key = doc * fragments + (gram % np.uint64(fragments)).astype(np.int64)
                 order = np.argsort(key, kind="stable")
                 edges = np.searchsorted(key[order], np.arange(count * fragments + 1))
                 grams = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(gram[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(_signatures(doc, gram, count), fragments)), pa.array(np.tile(np.arange(fragments, dtype=np.int64), count)), grams],
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(signature, fragments)), pa.array(np.tile(np.arange(fragments, dtype=np.int64), count)), grams],
                     names=["signature", "fragment", "grams"],
                 )
+                yield rows.filter(pa.array(np.diff(edges) > 0))
 
     return run
 
@@ -273,25 +289,39 @@ def _marked(ids: DataFrame):
     return ids.sparkSession.sparkContext.broadcast(bits), slot
 
 
+def _folded(bitmap: str, other: str) -> Column:
+    """A bitmap with as many bins as the other: halved if it has twice as many, null if it has still more."""
+    own, most = F.size(bitmap), F.size(other)
+    halves = F.slice(bitmap, 1, most), F.slice(bitmap, most + 1, most)
+    return F.when(own <= most, F.col(bitmap)).when(own == 2 * most, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+
+
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int, fragments: int) -> DataFrame:
     """The pairs of signatures whose overlap, summed over the fragments, reaches the similarity."""
     known = sets.select("signature", "n", "wide")
-    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    differing = F.zip_with(_folded("wide_a", "wide_b"), _folded("wide_b", "wide_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
     both = F.col("n_a") + F.col("n_b")
+    possible = F.coalesce((both - apart) * (100 + percent) >= 2 * percent * both, F.lit(True))
     pairs = (
         pairs.join(known.toDF("a", "n_a", "wide_a"), "a").join(known.toDF("b", "n_b", "wide_b"), "b")
-        .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((both - apart) * (100 + percent) >= 2 * percent * both))
+        .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & possible)
     )
     pairs = settle(pairs.select("a", "b", "n_a", "n_b"))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
-    needed, slot = _marked(sets.join(ends, "signature", "left_semi").select("id"))
-    segments = docs.select("text", slot.alias("slot")).mapInArrow(_segments(size, fragments, needed), "signature long, fragment long, grams array<long>")
-    segments = settle(segments.where("size(grams) > 0").join(ends, "signature", "left_semi").dropDuplicates(["signature", "fragment"]))
+
+    def segments(end: str) -> DataFrame:
+        needed, slot = _marked(sets.join(pairs.select(F.col(end).alias("signature")), "signature", "left_semi").select("id"))
+        cut = docs.select("text", slot.alias("slot")).mapInArrow(_segments(size, fragments, needed), "signature long, fragment long, grams array<long>")
+        return cut.toDF(end, "fragment", f"grams_{end}")
+
+    # Many pairs share their first set, so the n-grams of the second travel with the pair.
     overlap = (
-        pairs.join(segments.toDF("a", "fragment", "grams_a"), "a")
-        .join(segments.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
+        pairs.join(segments("b"), "b")
+        .join(segments("a"), ["a", "fragment"])
+        .groupBy("a", "b", "n_a", "n_b", "fragment")
+        .agg(F.max(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
         .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
     )
     return settle(overlap.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b"))
 
