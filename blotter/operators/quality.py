@@ -67,6 +67,37 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_RECORD_FIELDS, flags.alias("bad_fields")).where(F.size("bad_fields") > 0)
 
 
+def quarantine_trend(raw: DataFrame) -> DataFrame:
+    """Rows and malformed rows per offense month; rows without a valid date form the null month."""
+    bad = _malformed("offense_date") | _malformed("coord1") | _malformed("coord2")
+    month = parsing.truncate_month(parsing.parse_timestamp("offense_date"))
+    counted = raw.groupBy(month.alias("offense_month")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(bad).alias("malformed_records")
+    )
+    return counted.withColumn("malformed_share", F.col("malformed_records") / F.col("records"))
+
+
+def quarantine_followup(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per crime id that ever arrived malformed: how often, and whether its last change repaired or deleted it."""
+    bad = F.size("bad_fields") > 0
+    rows = quarantine_rows(raw).where("crime_id is not null").groupBy("crime_id").agg(F.count(F.lit(1)).alias("bad_rows"))
+    flags = F.array_compact(F.array(*[F.when(_malformed(n), F.lit(n)) for n in CONVERTED_FIELDS]))
+    changes = updates.select("crime_id", "change_id", "change_kind", flags.alias("bad_fields")).distinct()
+    changes = changes.withColumn("_bad", bad & (F.col("change_kind") == "upsert"))
+    per_id = changes.groupBy("crime_id").agg(
+        F.count_if("_bad").alias("bad_changes"), F.max(F.struct("change_id", "change_kind", "_bad")).alias("_last")
+    )
+    joined = rows.join(per_id, "crime_id", "full").where("bad_rows is not null or bad_changes > 0")
+    status = F.when(F.col("_last.change_kind") == "delete", "deleted").when(~F.col("_last._bad"), "repaired").otherwise("open")
+    return joined.select(
+        "crime_id",
+        F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
+        F.coalesce("bad_changes", F.lit(0)).cast("bigint").alias("bad_changes"),
+        status.alias("status"),
+        F.col("_last.change_id").alias("last_change_id"),
+    )
+
+
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """Records (all ten columns equal) that occur at least twice, with their copies."""
     counted = raw.groupBy(*RAW_RECORD_FIELDS).agg(F.count(F.lit(1)).alias("copies"))

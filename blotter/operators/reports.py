@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.scalars import with_scalars
+
 COUNT = "monthly_crime_type_count"
 
 
@@ -29,6 +31,18 @@ def report_category_share(monthly: DataFrame) -> DataFrame:
     return per_label.withColumn("share", F.try_divide(F.col("total").cast("double"), grand.cast("double")))
 
 
+def dashboard_figures(monthly: DataFrame) -> DataFrame:
+    """All dashboard figures as rows (figure, label, incidents, share): total, category, type and month."""
+    label = {"category": F.col("crime_type_category"), "type": F.col("crime_type"), "month": F.date_format("offense_month", "yyyy-MM")}
+    entries = F.explode(F.array(*[F.struct(F.lit(k).alias("figure"), v.alias("label")) for k, v in label.items()]))
+    count = F.coalesce(F.sum("monthly_crime_type_count"), F.lit(0)).cast("bigint")
+    figures = monthly.select(entries.alias("e"), "monthly_crime_type_count").groupBy("e.figure", "e.label").agg(count.alias("incidents"))
+    total = monthly.agg(count.alias("incidents"))
+    rows = figures.unionByName(total.select(F.lit("total").alias("figure"), F.lit(None).cast("string").alias("label"), "incidents"))
+    rows = with_scalars(rows, total.withColumnRenamed("incidents", "_total"))
+    return rows.select("figure", "label", "incidents", F.try_divide(F.col("incidents").cast("double"), F.col("_total").cast("double")).alias("share"))
+
+
 def report_monthly_trend(monthly: DataFrame, year: int = 2022) -> DataFrame:
     """Monthly totals within one calendar year; months without result rows are absent."""
     in_year = monthly.where(

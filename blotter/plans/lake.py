@@ -11,6 +11,7 @@ warehouse directory, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.schemas import ddl
 
 LAKE_SETTING = "spark.blotter.lake"
+SOURCE_PROPERTY = "blotter.source"
 
 
 class Lake:
@@ -91,16 +93,18 @@ class Lake:
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def register(self, name: str, path: str, df_schema, partition_by: Sequence[str] = ()) -> str:
+    def register(self, name: str, path: str, df_schema, partition_by: Sequence[str] = (), source: str | None = None) -> str:
         """Point the catalog table `name` at a folder, without copying data.
 
         The table is external, so dropping the old definition keeps its files.
         Partitions of a partitioned folder are discovered from its directories.
+        source is the fingerprint of the data that the table was computed from, if others may rely on it.
         """
         table = self.table(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {table} ({ddl(df_schema)}) USING parquet {parts} LOCATION '{path}'")
+        made_from = f" TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')" if source else ""
+        self.spark.sql(f"CREATE TABLE {table} ({ddl(df_schema)}) USING parquet {parts} LOCATION '{path}'{made_from}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
         return table
@@ -111,16 +115,32 @@ class Lake:
         name: str,
         partition_by: Sequence[str] = (),
         compression: str | None = None,
+        source: str | None = None,
     ) -> str:
         """Write a new version of a table and repoint the table at it once written."""
         path = self.write_version(df, name, partition_by, compression)
-        return self.register(name, path, df.schema, partition_by)
+        return self.register(name, path, df.schema, partition_by, source)
 
     def open(self, name: str, df_schema, partition_by: Sequence[str] = ()) -> str | None:
         """Register the latest complete version of a table in a fresh session."""
         path = self.latest_version(name)
         return None if path is None else self.register(name, path, df_schema, partition_by)
 
+    def fingerprint(self, path: str) -> str:
+        """Tells apart the contents of a file or folder by its path, size, number of files and time of change."""
+        fs, hpath = self._fs(path)
+        summary = fs.getContentSummary(hpath)
+        facts = path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+    def published_from(self, name: str, source: str) -> DataFrame | None:
+        """The table, if it is there and was computed from the data with this fingerprint."""
+        table = self.table(name)
+        if not self.spark.catalog.tableExists(table):
+            return None
+        known = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        return self.spark.table(table) if known.get(SOURCE_PROPERTY) == source else None
+
     # -- lineage ---------------------------------------------------------------
     def checkpoint_dir(self) -> str:
         """The cluster's shared checkpoint folder; set under the lake only when unset."""

@@ -8,6 +8,7 @@ quarantine job also writes its rows as a lake table for review.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import profiles, quality, sketches
 from blotter.operators.cleaning import (
@@ -19,6 +20,7 @@ from blotter.operators.cleaning import (
 )
 from blotter.plans.lake import Lake
 from blotter.schemas import RAW_RECORD_FIELDS
+from blotter.schemas import LOCATION_TYPE
 from blotter.sources import tables
 
 QUARANTINE = "quarantine"
@@ -109,6 +111,26 @@ def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(lake.publish(rows, QUARANTINE))
 
 
+def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed records per offense month, as number and share."""
+    return quality.quarantine_trend(_raw(spark, source_dir))
+
+
+def quarantine_followup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every record that arrived malformed.
+
+    The quarantine table then holds malformed rows and changes of open records and of rows without an id.
+    """
+    lake = Lake(spark)
+    raw, updates = _raw(spark, source_dir), tables.read_incident_updates(spark, source_dir)
+    report = spark.read.parquet(lake.write_version(quality.quarantine_followup(raw, updates), "quarantine_followup"))
+    upserts = updates.where("change_kind = 'upsert'").dropDuplicates(["change_id"])
+    changed = quality.quarantine_rows(upserts.withColumn("location", F.lit(None).cast(LOCATION_TYPE)))
+    closed = report.where("status <> 'open'").select("crime_id")
+    lake.publish(quality.quarantine_rows(raw).unionByName(changed).join(closed, "crime_id", "left_anti"), QUARANTINE)
+    return report
+
+
 def duplicate_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records delivered more than once."""
     return quality.duplicate_records(_raw(spark, source_dir))
@@ -315,3 +337,23 @@ WHERE c.crime_id IS NOT NULL GROUP BY t.rank, c.masked_address, c.category"""
 CATEGORY_HOUR_PROFILE_SQL = _P + """
 SELECT category, CAST(hour(offense_date_datetime) AS INTEGER) AS hour, count(*) AS incidents
 FROM clean WHERE offense_date_datetime IS NOT NULL AND crime_id IS NOT NULL GROUP BY 1, 2"""
+
+
+_BAD = " OR ".join(
+    f"({c} IS NOT NULL AND ({parsed}) IS NULL)"
+    for c, parsed in (("offense_date", sql_parse_time()), ("coord1", sql_clean_coordinate("coord1")), ("coord2", sql_clean_coordinate("coord2")))
+)
+
+QUARANTINE_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', {sql_parse_time()}) AS DATE) AS offense_month, count(*) AS records,
+       count(*) FILTER (WHERE {_BAD}) AS malformed_records, count(*) FILTER (WHERE {_BAD}) / count(*) AS malformed_share
+FROM incident_records GROUP BY 1"""
+
+QUARANTINE_FOLLOWUP_SQL = f"""
+WITH bad_rows AS (SELECT crime_id, count(*) AS n FROM incident_records WHERE crime_id IS NOT NULL AND ({_BAD}) GROUP BY 1)
+, feed AS (SELECT DISTINCT crime_id, change_id, change_kind, change_kind = 'upsert' AND ({_BAD}) AS bad FROM incident_updates)
+, changes AS (SELECT crime_id, count(*) FILTER (WHERE bad) AS n, max(change_id) AS last_id, arg_max(change_kind, change_id) AS kind,
+                     arg_max(bad, change_id) AS bad FROM feed GROUP BY 1)
+SELECT crime_id, coalesce(r.n, 0) AS bad_rows, coalesce(c.n, 0) AS bad_changes,
+       CASE WHEN kind = 'delete' THEN 'deleted' WHEN NOT bad THEN 'repaired' ELSE 'open' END AS status, last_id AS last_change_id
+FROM bad_rows r FULL JOIN changes c USING (crime_id) WHERE r.n IS NOT NULL OR c.n > 0"""

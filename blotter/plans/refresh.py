@@ -90,18 +90,23 @@ def land_clean_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_parquet_declared(spark, landed.path, schemas.CLEAN_SCHEMA)
 
 
+def records_fingerprint(lake: Lake, source_dir: str) -> str:
+    """Tells whether a published table still belongs to the raw snapshot of a folder."""
+    return lake.fingerprint(tables.table_path(source_dir, "incident_records"))
+
+
 # -- stage 2: external and curated tables -------------------------------------------
 def register_external(lake: Lake, landed: Landed) -> str:
     """Name the landed snapshot as an external table; no data is copied."""
     return lake.register(EXTERNAL, landed.path, schemas.CLEAN_SCHEMA)
 
 
-def build_curated(lake: Lake, source_table: str, period: str = "month") -> str:
+def build_curated(lake: Lake, source_table: str, period: str = "month", source: str | None = None) -> str:
     """Rebuild the period-partitioned, category-clustered copy of a clean table."""
     clean = lake.spark.table(source_table)
     laid = clustered_by_period(clean, period)
     name = CURATED_MONTH if period == "month" else CURATED_DAY
-    return lake.publish(laid, name, partition_by=[f"offense_{period}"])
+    return lake.publish(laid, name, partition_by=[f"offense_{period}"], source=source)
 
 
 def _upstream_external(spark: SparkSession, source_dir: str, lake: Lake) -> tuple[Landed, str]:
@@ -130,17 +135,18 @@ def monthly_counts_from_table(spark: SparkSession, table: str) -> DataFrame:
     return counts.monthly_type_counts(clean)
 
 
-def publish_monthly(lake: Lake, curated_table: str) -> str:
+def publish_monthly(lake: Lake, curated_table: str, source: str | None = None) -> str:
     """Replace the published monthly result table with a fresh count."""
-    return lake.publish(monthly_counts_from_table(lake.spark, curated_table), MONTHLY_RESULT)
+    return lake.publish(monthly_counts_from_table(lake.spark, curated_table), MONTHLY_RESULT, source=source)
 
 
 def monthly_type_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count incidents per type and month from the curated table and overwrite the result."""
     lake = Lake(spark)
+    source = records_fingerprint(lake, source_dir)
     _, external = _upstream_external(spark, source_dir, lake)
-    curated = build_curated(lake, external, "month")
-    return spark.table(publish_monthly(lake, curated))
+    curated = build_curated(lake, external, "month", source)
+    return spark.table(publish_monthly(lake, curated, source))
 
 
 def full_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -150,14 +156,15 @@ def full_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None)
     snapshot's non-null crime ids, observed while the snapshot was written.
     """
     lake = lake or Lake(spark)
+    source = records_fingerprint(lake, source_dir)
     landed, external = _upstream_external(spark, source_dir, lake)
-    curated = build_curated(lake, external, "month")
+    curated = build_curated(lake, external, "month", source)
     path = lake.write_version(monthly_counts_from_table(spark, curated), MONTHLY_RESULT)
     counts = spark.read.parquet(path)
     counted = counts.agg(F.coalesce(F.sum("monthly_crime_type_count"), F.lit(0))).first()[0]
     if counted != landed.metrics.get("non_null_ids"):
         raise CountCheckError(f"counted {counted} incidents, snapshot has {landed.metrics.get('non_null_ids')}")
-    return spark.table(lake.register(MONTHLY_RESULT, path, counts.schema))
+    return spark.table(lake.register(MONTHLY_RESULT, path, counts.schema, source=source))
 
 
 pipeline_full_refresh = full_refresh

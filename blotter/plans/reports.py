@@ -1,9 +1,8 @@
 """Dashboard and trend reports, each computed from the monthly counts of a source.
 
-The monthly counts are derived from the source's clean rows in the same plan
-(one scan, one two-step aggregate); the report itself is a small aggregate
-of that result. monthly_counts_for_range instead reads the curated
-month-partitioned table, so its month filter prunes partitions.
+Reports read the published monthly result if a refresh computed it from the same, unchanged
+source. Otherwise the counts are derived from the source's clean rows in the same plan.
+monthly_counts_for_range reads the curated month-partitioned table, so its month filter prunes partitions.
 """
 
 from __future__ import annotations
@@ -22,7 +21,11 @@ from blotter.sources import tables
 
 
 def monthly_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly type counts over the clean rows of a source folder (not published)."""
+    """Monthly type counts of a source folder: the published ones if they belong to it, else computed here."""
+    lake = Lake(spark)
+    published = lake.published_from(refresh.MONTHLY_RESULT, refresh.records_fingerprint(lake, source_dir))
+    if published is not None:
+        return published
     return monthly_type_counts(clean_records(tables.read_incident_records(spark, source_dir)))
 
 
@@ -88,6 +91,15 @@ def monthly_counts_vs_staffing(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every dashboard figure as one table, from the published counts; they are published first if need be."""
+    lake = Lake(spark)
+    monthly = lake.published_from(refresh.MONTHLY_RESULT, refresh.records_fingerprint(lake, source_dir))
+    if monthly is None:
+        monthly = refresh.monthly_type_counts_job(spark, source_dir)
+    return spark.table(lake.publish(reports.dashboard_figures(monthly), "dashboard"))
+
+
 def monthly_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each type's share of its month's incidents."""
     return reports.monthly_type_share(monthly_from_source(spark, source_dir))
@@ -116,9 +128,12 @@ def monthly_counts_for_range(
 ) -> DataFrame:
     """Published monthly type counts for a range of months, reading only those partitions."""
     lake = Lake(spark)
-    landed = refresh.land_from_source(spark, source_dir, lake)
-    curated = refresh.build_curated(lake, refresh.register_external(lake, landed), "month")
-    return counts_for_range(spark.table(curated), start_month, end_month)
+    source = refresh.records_fingerprint(lake, source_dir)
+    curated = lake.published_from(refresh.CURATED_MONTH, source)
+    if curated is None:
+        landed = refresh.land_from_source(spark, source_dir, lake)
+        curated = spark.table(refresh.build_curated(lake, refresh.register_external(lake, landed), "month", source))
+    return counts_for_range(curated, start_month, end_month)
 
 
 # -- the same results in DuckDB SQL over the raw tables ---------------------------------
@@ -215,3 +230,13 @@ SELECT crime_type, offense_month, {_C},
        CASE WHEN sum({_C}) OVER (PARTITION BY offense_month) = 0 THEN NULL
             ELSE CAST({_C} AS DOUBLE) / sum({_C}) OVER (PARTITION BY offense_month) END AS share
 FROM monthly WHERE offense_month IS NOT NULL"""
+
+DASHBOARD_REFRESH_SQL = _M + f"""
+, figures AS (
+  SELECT 'total' AS figure, CAST(NULL AS VARCHAR) AS label, coalesce(sum({_C}), 0) AS n FROM monthly
+  UNION ALL SELECT 'category', crime_type_category, sum({_C}) FROM monthly GROUP BY 2
+  UNION ALL SELECT 'type', crime_type, sum({_C}) FROM monthly GROUP BY 2
+  UNION ALL SELECT 'month', strftime(offense_month, '%Y-%m'), sum({_C}) FROM monthly GROUP BY 2
+)
+SELECT figure, label, CAST(n AS BIGINT) AS incidents,
+       CAST(n AS DOUBLE) / nullif((SELECT n FROM figures WHERE figure = 'total'), 0) AS share FROM figures"""

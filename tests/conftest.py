@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["incident_records", "incident_updates", "api_pages", "staffing_monthly"]
+TABLES = ["incident_records", "incident_updates", "api_pages", "staffing_monthly", "precinct_areas", "precinct_staffing"]
 
 
 def data_root() -> str:
