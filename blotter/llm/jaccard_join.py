@@ -25,7 +25,7 @@ from blotter.operators.graph import connected_components
 
 #: N-grams counted in one go by a task before it reports those that it met more than once.
 COUNTED_AT_ONCE = 8_000_000
-BITMAP_BYTES = 32
+BITMAP_BYTES = 128
 WIDE_BYTES = 256
 #: Bits of the bitmap that tells tasks which documents' n-grams are needed.
 SLOTS = 1 << 26
