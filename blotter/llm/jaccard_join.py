@@ -6,8 +6,10 @@ shuffled. The order is also cut into fragments: a pair's overlap is counted in e
 own and the counts are summed, so no task holds the whole sets of many documents.
 
 Groups of thousands of near copies would give millions of pairs. Equal sets are therefore joined
-once; each list of documents that share an n-gram is first linked through its first member; only pairs that are still in different groups are then compared, after
-a length test and a bitmap test that rule out most of them. No link between groups is lost.
+once, and each list of documents that share an n-gram is first linked through its first member. Then each
+set is compared with the closest one of another group in its lists, which joins most groups that belong together.
+Only pairs that are still in different groups are compared at last, after a length test and a bitmap
+test that rule out most of them. No link between groups is lost.
 """
 
 from __future__ import annotations
@@ -135,8 +137,11 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shared(gram, sig)
 
 
-def _crossing(percent: int):
-    """Of rows sorted by gram, pairs of sets of different groups that length and bitmaps leave possible."""
+def _crossing(percent: int, closest: bool):
+    """Of rows sorted by gram, pairs of sets of different groups that length and bitmaps leave possible.
+
+    closest: for each set and n-gram only the pair whose bitmaps differ least, so no more pairs than rows.
+    """
 
     def pairs(sig, n, group, bits) -> Iterator[pa.RecordBatch]:
         order = np.argsort(n, kind="stable")
@@ -149,6 +154,8 @@ def _crossing(percent: int):
             both = n[rest] + n[i]
             fits = np.flatnonzero((group[rest] != group[i]) & ((both - apart) * (100 + percent) >= 2 * percent * both)) + i + 1
             if len(fits):
+                if closest:
+                    fits = fits[[np.argmin(apart[fits - i - 1] / both[fits - i - 1])]]
                 a, b = np.full(len(fits), sig[i]), sig[fits]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -253,19 +260,19 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .mapInArrow(_lists, "gram long, signature long, first long")
     )
     links = _similar(docs, sets, lists.where("first < signature").select(F.col("first").alias("a"), F.col("signature").alias("b")).distinct(), size, percent, fragments)
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "signature")
-
-    known = sets.drop("id", "wide").join(groups, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
-    apart = (
-        lists.select("gram", "signature")
-        .join(known, "signature")
-        .select("gram", "signature", "n", "component", "bitmap")
-        .repartition("gram")
-        .sortWithinPartitions("gram")
-        .mapInArrow(_crossing(percent), "a long, b long")
-        .distinct()
-    )
-    links = links.unionByName(_similar(docs, sets, apart, size, percent, fragments))
+    for closest in (True, False):
+        groups = connected_components(links, "a", "b").withColumnRenamed("node", "signature")
+        known = sets.drop("id", "wide").join(groups, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
+        apart = (
+            lists.select("gram", "signature")
+            .join(known, "signature")
+            .select("gram", "signature", "n", "component", "bitmap")
+            .repartition("gram")
+            .sortWithinPartitions("gram")
+            .mapInArrow(_crossing(percent, closest), "a long, b long")
+            .distinct()
+        )
+        links = links.unionByName(_similar(docs, sets, apart, size, percent, fragments))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "signature")
 
     least = sets.select("signature", "id").join(groups, "signature")
