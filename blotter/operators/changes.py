@@ -31,6 +31,42 @@ def last_changes(updates: DataFrame) -> DataFrame:
     return latest.select("crime_id", *[F.col(f"c.{f}").alias(f) for f in fields])
 
 
+def pending_changes(updates: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Distinct changes not yet applied, with the day of their run and whether a newer change supersedes them.
+
+    A change is superseded if a change of the same record with a larger change_id was applied
+    before or belongs to an earlier or the same run_day.
+    """
+    pending = distinct_changes(updates).withColumn("run_day", F.to_date("updated_at"))
+    so_far = Window.partitionBy("crime_id").orderBy("run_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = F.max("change_id").over(so_far)
+    if applied is None:
+        return pending.withColumn("superseded", newest > F.col("change_id"))
+    stored = applied.groupBy("crime_id").agg(F.max("change_id").alias("stored"))
+    pending = pending.join(applied.select("change_id"), "change_id", "left_anti").join(stored, "crime_id", "left")
+    return pending.withColumn("superseded", F.greatest(newest, "stored") > F.col("change_id")).drop("stored")
+
+
+def daily_effects(pending: DataFrame, current: DataFrame) -> DataFrame:
+    """Per run_day: changes, records added to and removed from the current rows, and the largest change_id (mark)."""
+    known = current.select("crime_id").join(pending.select("crime_id").distinct(), "crime_id", "left_semi").distinct()
+    rows = pending.join(known.withColumn("known", F.lit(True)), "crime_id", "left")
+    earlier = Window.partitionBy("crime_id").orderBy("run_day", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    present = F.when(~F.col("superseded"), F.col("change_kind") == "upsert")
+    rows = rows.select(
+        "run_day",
+        "change_id",
+        present.alias("present"),
+        F.coalesce(F.last(present, ignorenulls=True).over(earlier), "known", F.lit(False)).alias("was_present"),
+    )
+    return rows.groupBy("run_day").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("present") & ~F.col("was_present")).alias("added"),
+        F.count_if(~F.col("present") & F.col("was_present")).alias("removed"),
+        F.max("change_id").alias("mark"),
+    )
+
+
 def clean_change_values(changes: DataFrame) -> DataFrame:
     """Change values cleaned by the snapshot rules, with location null."""
     return clean_records(changes.select("crime_id", *schemas.CHANGE_RECORD_FIELDS))

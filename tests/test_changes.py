@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from blotter.operators.changes import apply_changes
+from blotter.operators.cleaning import clean_records
+from blotter.operators.counts import monthly_type_counts
 from blotter.plans import changes
 from blotter.plans.lake import Lake
 from blotter.sources import tables
@@ -65,3 +69,30 @@ def test_daily_batches_append_the_version_history(spark):
     commit = changes.run_daily_batches(lake, tables.read_incident_updates(spark, folder))
     table = changes.publish_history(lake, commit.history_log)
     assert_same_rows(spark.table(table), changes.INCIDENT_VERSIONS_SQL, folder)
+
+
+def test_daily_runs_log_what_they_changed_and_continue(spark):
+    folder = source("sf0.001")
+    assert_same_rows(changes.daily_refresh_runs(spark, folder), changes.DAILY_REFRESH_RUNS_SQL, folder)
+    lake = Lake(spark, job="daily_refresh_runs")
+    before = changes.next_number(lake)
+    assert_same_rows(changes.daily_refresh_runs(spark, folder), changes.DAILY_REFRESH_RUNS_SQL, folder)
+    assert changes.next_number(lake) == before  # no new baseline, no change applied again
+
+
+def test_late_changes_are_applied_but_never_over_newer_ones(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-late")
+    changes.baseline(spark, folder, lake)
+    updates = tables.read_incident_updates(spark, folder).where("updated_at >= '2023-04-28'")
+    # Made up for the test: the newest record is changed twice more, and the older of both changes comes late.
+    last = updates.where("change_kind = 'upsert'").orderBy(F.desc("change_id")).limit(1)
+    older = last.withColumn("change_id", F.col("change_id") + 1000).withColumn("agency_crimetype_id", F.lit("OLDER"))
+    newer = last.withColumn("change_id", F.col("change_id") + 1001).withColumn("agency_crimetype_id", F.lit("NEWER"))
+    changes.run_daily_batches(lake, updates.where("change_id % 3 != 0").unionByName(newer))
+    everything = updates.unionByName(newer).unionByName(older)
+    changes.run_daily_batches(lake, everything)
+    snapshot = clean_records(tables.read_incident_records(spark, folder))
+    want = spark_rows(monthly_type_counts(apply_changes(snapshot, everything)))
+    assert spark_rows(changes.committed_counts(lake)) == want
+    assert any("NEWER" in row for row in want) and not any("OLDER" in row for row in want)
