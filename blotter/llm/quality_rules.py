@@ -1,18 +1,22 @@
 """Quality rules whose cutoffs are proven on labelled documents to reject few good ones.
 
 Each text gets a few surface measures. A document that fails the base rule (too short, or mostly
-repeated phrases) goes. For the rest, each measure has candidate cutoffs, and within each stratum
-(a language) a cutoff may be used only if labelled good documents prove it: an exact binomial test,
-corrected for the number of candidates tried, must show that it rejects at most a given share of
-good documents. Of the cutoffs that pass, the one that catches most labelled bad documents is used,
-the mildest on ties; a stratum with too few labels gets none and keeps its documents.
+repeated phrases) goes. For the rest, each measure has candidate cutoffs. Within each stratum (a
+language), labelled bad and unlabelled documents set an order of ever stricter rules, and labelled good
+ones test them in that order: an exact binomial test must show that all cutoffs of a rule together
+reject at most a given share of good documents. The last rule before the first failure is used. As the order
+is fixed beforehand, no rule's test has to allow for the others. A stratum whose labels prove no rule
+keeps its documents: with four languages and a share of 2 %, a proof takes 217 good documents.
 
 Everything is computed by Spark SQL functions; arrays stay inside their row, so no text is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.storage import settle
@@ -20,7 +24,6 @@ from blotter.llm.storage import settle
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-OTHER = "(other)"
 
 #: Measures that reject above a cutoff, with the cutoffs that are tried.
 CUTOFFS = {
@@ -115,32 +118,66 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
     return choose + k * F.log(F.lit(rate)) + (n - k) * F.log(F.lit(1 - rate)) + F.log(sums["sum"])
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality", false_rejection: float = 0.02, error: float = 0.05, strata: int = 100) -> DataFrame:
-    """One row per stratum: its name and a cutoff, or null, for each measure.
+def _planned(cells: list[tuple[tuple[int, ...], dict[str, int]]], slack: float) -> list[tuple[tuple[int, ...], int]]:
+    """Ever stricter rules, each with the number of good documents that it rejects.
+
+    A rule has a position in the cutoffs of each measure, one past the last for none. Each step tightens one measure:
+    the one that adds most bad documents for the unlabelled ones that it adds. Good documents have no say in
+    the order, so that they can prove the rules one after the other.
+    """
+    most = [len(cutoffs) for cutoffs in CUTOFFS.values()]
+    total = {kind: max(1, sum(n[kind] for _, n in cells)) for kind in ("bad", "unknown")}
+    rule, lost, steps = tuple(most), 0, []
+    while True:
+        best = None
+        for at in range(len(most)):
+            for place in reversed(range(rule[at])):
+                added = [n for over, n in cells if over[at] > place]
+                bad, unknown = (sum(n[kind] for n in added) / total[kind] for kind in ("bad", "unknown"))
+                if bad and (best is None or bad / (unknown + slack) > best[0]):
+                    best = bad / (unknown + slack), at, place
+        if best is None:
+            return steps
+        _, at, place = best
+        lost += sum(n["good"] for over, n in cells if over[at] > place)
+        cells = [(over, n) for over, n in cells if over[at] <= place]
+        rule = (*rule[:at], place, *rule[at + 1 :])
+        steps.append((rule, lost))
+
+
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality", false_rejection: float = 0.02, error: float = 0.05, strata: int = 100) -> dict[str | None, dict[str, float]]:
+    """The proven cutoffs of each stratum by measure; those of None hold for all strata that are not named.
 
     With probability 1 - error, no stratum loses more than the share `false_rejection` of its good
-    documents. The `strata` largest strata have cutoffs of their own; all others share one.
+    documents. The `strata` largest strata have cutoffs of their own; all others share one rule.
     """
-    labelled = measured.join(labels.where(F.col(id_col).isNotNull() & F.col(good_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(good_col).alias("good")), "id")
-    labelled = labelled.where(~base_failed())
-    largest = labelled.where("stratum is not null").groupBy("stratum").count().orderBy(F.desc("count"), "stratum").limit(strata).select("stratum", F.lit(True).alias("own"))
-    labelled = labelled.join(F.broadcast(largest), "stratum", "left").withColumn("stratum", F.when(F.col("own"), F.col("stratum")).otherwise(OTHER))
-    tests = [(m, c) for m, cutoffs in CUTOFFS.items() for c in cutoffs]
-    good = F.col("good") > 0
-    counts = labelled.groupBy("stratum").agg(
-        F.count_if(good).alias("n"),
-        F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.count_if(good & (F.col(m) > c)).alias("lost"), F.count_if(~good & (F.col(m) > c)).alias("caught"))
-            for m, c in tests
-        ]).alias("tests"),
-    )
-    rate = false_rejection / len(CUTOFFS)
-    trials = len(tests) * F.count("*").over(Window.partitionBy())  # one row per stratum, so few rows
-    counts = counts.withColumn("allowed", error / trials)
-    passed = counts.select("stratum", "n", "allowed", F.inline("tests")).where((F.col("lost") < F.col("n") * rate) & (F.col("caught") > 0))
-    passed = passed.where(binomial_tail(F.col("n"), F.col("lost"), rate) <= F.log("allowed"))
-    best = lambda m: F.max_by(F.when(F.col("measure") == m, F.col("cutoff")), F.when(F.col("measure") == m, F.struct("caught", "cutoff"))).alias(f"{m}_cutoff")
-    return largest.select("stratum").union(labelled.sparkSession.range(1).select(F.lit(OTHER).alias("stratum"))).join(passed.groupBy("stratum").agg(*map(best, CUTOFFS)), "stratum", "left")
+    spark = measured.sparkSession
+    marks = labels.where(F.col(id_col).isNotNull() & F.col(good_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(good_col).alias("good"))
+    over = [sum((F.coalesce(F.col(m) > c, F.lit(False)).cast("int") for c in cutoffs), F.lit(0)).alias(m) for m, cutoffs in CUTOFFS.items()]
+    kind = F.when(F.col("good") > 0, "good").when(F.col("good").isNotNull(), "bad").otherwise("unknown")
+    counts = settle(measured.where(~base_failed()).join(marks, "id", "left").groupBy("stratum", kind.alias("kind"), *over).count())
+    largest = counts.where("stratum IS NOT NULL AND kind <> 'unknown'").groupBy("stratum").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "stratum").limit(strata)
+    own = counts.join(F.broadcast(largest.select("stratum", F.lit(True).alias("own"))), "stratum", "left").withColumn("stratum", F.when(F.col("own"), F.col("stratum")))
+    cells: dict[str | None, dict[tuple[int, ...], dict[str, int]]] = {None: {}}
+    for stratum, kind, *over, n in own.groupBy("stratum", "kind", *CUTOFFS).agg(F.sum("count")).collect():  # at most 1,875 rows a stratum
+        cells.setdefault(stratum, {}).setdefault(tuple(over), {"good": 0, "bad": 0, "unknown": 0})[kind] = n
+    good = {stratum: sum(n["good"] for n in own.values()) for stratum, own in cells.items()}
+    steps = [(stratum, rule, lost) for stratum, own in cells.items() for rule, lost in _planned(sorted(own.items()), false_rejection)]
+    tried = spark.sql(
+        "SELECT posexplode(from_json(:tests, 'array<struct<n: bigint, lost: bigint>>')) AS (step, test)",
+        args={"tests": json.dumps([{"n": good[stratum], "lost": lost} for stratum, _, lost in steps])},
+    ).select("step", F.col("test.n").alias("n"), F.col("test.lost").alias("lost"))
+    allowed = error / max(1, sum(n > 0 for n in good.values()))
+    tail = F.when(F.col("lost") < F.col("n") * false_rejection, binomial_tail(F.col("n"), F.col("lost"), false_rejection))
+    proven = {step for step, in tried.where(tail <= math.log(allowed)).select("step").collect()}
+    chosen: dict[str | None, dict[str, float]] = {stratum: {} for stratum in cells}
+    stopped = set()
+    for step, (stratum, rule, _) in enumerate(steps):
+        if step not in proven:
+            stopped.add(stratum)
+        if stratum not in stopped:
+            chosen[stratum] = {m: cutoffs[place] for (m, cutoffs), place in zip(CUTOFFS.items(), rule) if place < len(cutoffs)}
+    return chosen
 
 
 def base_failed() -> Column:
@@ -157,14 +194,15 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     measured = settle(measure(docs, id_col, text_col, stratum_col))
     cutoffs = choose_cutoffs(measured.dropDuplicates(["id"]), labels, id_col, good_col)
-    known = F.broadcast(cutoffs.where(F.col("stratum") != OTHER))
-    other = F.broadcast(cutoffs.where(F.col("stratum") == OTHER).select(*[F.col(f"{m}_cutoff").alias(f"{m}_other") for m in CUTOFFS]))
-    judged = measured.join(known.withColumn("own", F.lit(True)), "stratum", "left").join(other)
+    others, named = cutoffs.pop(None), list(cutoffs)
     over = F.lit(False)
     for m in CUTOFFS:
-        limit = F.when(F.col("own"), F.col(f"{m}_cutoff")).otherwise(F.col(f"{m}_other"))
+        limit = F.lit(others.get(m, math.inf))
+        if named:
+            own = F.map_from_arrays(F.lit(named), F.lit([cutoffs[stratum].get(m, math.inf) for stratum in named]))
+            limit = F.coalesce(F.element_at(own, F.col("stratum")), limit)
         over = over | F.coalesce(F.col(m) > limit, F.lit(False))
-    return judged.select(
+    return measured.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept"), *CUTOFFS,
     )

@@ -85,6 +85,16 @@ def test_quality_measures_and_cutoffs(spark, docs):
     assert judged.where("kept <> (doc_id % 3 <> 0) AND doc_id > 0").count() == 0
 
 
+def test_few_labels_prove_a_harmless_cutoff(spark):
+    text = "concat(array_join(transform(sequence(1, 60), x -> concat('w', x * (id + 1))), ' '), if(id % 5 = 0, repeat(' ###', 20), ''), if(id % 5 = 1 AND id % 4 = 3, repeat(' QQQQQQQQ', 60), ''))"
+    many = spark.range(1200).selectExpr("id AS doc_id", f"{text} AS text", "element_at(array('en', 'de', 'fr', 'es'), int(id % 4) + 1) AS lang")
+    labels = many.selectExpr("doc_id", "if(doc_id % 5 = 0, 0, 1) AS quality")
+    judged = quality_rules.quality_verdicts(many, labels)  # 240 good labels a language
+    assert judged.where("NOT base_failed AND kept <> (doc_id % 5 <> 0)").count() == 0
+    harmful = quality_rules.quality_verdicts(many, labels.selectExpr("doc_id", "if(doc_id % 10 = 0, 0, 1) AS quality"))
+    assert harmful.where("NOT base_failed AND NOT kept AND doc_id % 2 = 1").count() == 0
+
+
 def test_binomial_tail(spark):
     from math import comb, log
 
