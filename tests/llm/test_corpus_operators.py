@@ -71,6 +71,18 @@ def test_mix_reaches_its_weights_and_repeats(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_weight(spark):
+    text = "repeat('x', 10)"
+    small = spark.range(4000).selectExpr("id AS doc_id", f"{text} AS text", "concat('s', id % 2000) AS source")
+    large = spark.range(4000, 24000).selectExpr("id AS doc_id", f"{text} AS text", "if(id % 2 = 0, 'large', NULL) AS source")
+    docs = small.union(large)
+    mixed = mixing.mix_sources(docs).cache()
+    weight = 2000 * 20**0.5 / (2000 * 20**0.5 + 2 * 100_000**0.5)
+    assert abs(mixed.where("source LIKE 's%'").count() / 24000 - weight) < 0.03
+    few = mixing.mix_sources(docs, hot=3)
+    assert few.count() == mixed.count() and few.exceptAll(mixed).isEmpty()
+
+
 def test_quality_measures_and_cutoffs(spark, docs):
     labels = spark.createDataFrame([(0, 1), (3, None)], "doc_id long, quality int")
     for row in quality_rules.quality_verdicts(docs, labels).collect():
