@@ -1,7 +1,7 @@
 """The main text of web pages, found by composite text density.
 
 A page is parsed into a tree of block elements. Menus, footers, adverts and the like are known by
-their tags and class names and left out. Each remaining block has a density: characters per tag,
+their tags and class names and left out; a class name is not believed where that would drop the article. Each remaining block has a density: characters per tag,
 adjusted by how much of its text stands in links. The block whose children's densities have the
 largest sum holds the article. The least density on the way from it up to the body is the threshold
 that decides which enclosing blocks still belong to it.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -28,21 +29,40 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES_P = frozenset("address article blockquote center details div dl figcaption figure h1 h2 h3 h4 h5 h6 hr main ol p pre section table ul".split())
 #: Elements that a sibling of the same group ends.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Words in a class, id or role that mark boilerplate.
+#: Elements that can stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Words for boilerplate in a class, id or role.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|"
-    r"replies|respond|share|sharing|sidebar|site-?header|page-?header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"ads?|advert\w*|banner|breadcrumbs?|cookies?|consent|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|"
+    r"share|sharing|sidebar|site-?header|page-?header|social|sponsor\w*|subscribe|toolbar|widgets?"
 )
+#: Words for what readers wrote, which is often longer than the article.
+COMMENTS = re.compile(r"comments?|disqus|replies|respond")
+#: Words that only add where a block stands or which part it is, such as in "footer-links-2".
+PLAIN = re.compile(
+    r"\d+(x\d+)?|area|bar|block|body|bottom|box|btn|buttons?|center|container|content|desktop|form|global|header|icons?|inner|items?|left|links?|list|main|media|mobile|outer|"
+    r"page|pane|panel|posts?|primary|right|rail|secondary|section|signup|site|slot|sticky|thread|top|trail|unit|wrap|wrapper|"
+)
+
+
+@lru_cache(10_000)
+def _named(value: str) -> int:
+    """Whether a class, id or role has a name that as a whole says boilerplate (1) or comments (2), unlike "has-sidebar"."""
+    found = 0
+    for name in value.lower().split():
+        words = [name] if BOILERPLATE.fullmatch(name) else [x for x in re.split("[_-]", name) if not PLAIN.fullmatch(x)]
+        if words and all(BOILERPLATE.fullmatch(x) or COMMENTS.fullmatch(x) for x in words):
+            found = max(found, 2 if any(map(COMMENTS.fullmatch, words)) else 1)
+    return found
 
 
 class Block:
     """A block element: its child blocks and texts in page order, and counts over everything below it."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags")
+    __slots__ = ("tag", "parent", "parts", "skipped", "named", "chars", "tags", "link_chars", "link_tags")
 
-    def __init__(self, tag: str, parent: Block | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Block | None, skipped: bool, named: int = 0):
+        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
         self.parts: list[Block | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -56,9 +76,12 @@ class _Tree(HTMLParser):
         self.hidden: list[str] = []  # open inline elements that hide their text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.block.tag == "head" and tag not in IN_HEAD:
+            self._close({"head"}, set())
         if tag in ("html", "body"):
             return
-        hidden = any((name in ("class", "id", "role") and value and BOILERPLATE.search(value)) or name == "hidden" for name, value in attrs)
+        named = max((_named(value) for name, value in attrs if value and name in ("class", "id", "role")), default=0)
+        hidden = any(name == "hidden" for name, _ in attrs)
         if tag in VOID or tag in INLINE:
             self.block.tags += 1
             if tag in ("br", "hr", "img"):
@@ -66,7 +89,7 @@ class _Tree(HTMLParser):
             elif tag in INLINE and tag != "wbr":
                 self.links += tag == "a"
                 self.block.link_tags += tag == "a"
-                if self.hidden or hidden:
+                if self.hidden or hidden or named:
                     self.hidden.append(tag)
             return
         if tag in CLOSES_P:
@@ -74,7 +97,7 @@ class _Tree(HTMLParser):
         elif tag in SIBLINGS:
             self._close(SIBLINGS[tag], {"ul", "ol", "dl", "table"})
         self.links, self.hidden = 0, []
-        self.block = Block(tag, self.block, self.block.skipped or hidden or tag in SKIPPED)
+        self.block = Block(tag, self.block, self.block.skipped or hidden or tag in SKIPPED, named)
         self.block.parent.parts.append(self.block)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
@@ -94,6 +117,8 @@ class _Tree(HTMLParser):
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.block.tag == "head" and data.strip():
+            self._close({"head"}, set())
         if not self.block.skipped and not self.hidden:
             self.block.parts.append(data)
             size = len("".join(data.split()))
@@ -101,6 +126,33 @@ class _Tree(HTMLParser):
             self.block.link_chars += size if self.links else 0
 
 
+def _skip_named(page: Block) -> None:
+    """Skip the blocks that are named as boilerplate, but none that holds the article or most of its text.
+
+    The article is the longest article or main element; a page without one counts as a whole. Adverts beside a
+    short article can be longer than it, and comments longer than any, so their length does not save them.
+    """
+    order = [page]
+    for block in order:
+        order.extend(x for x in block.parts if isinstance(x, Block) and not x.skipped)
+    if not any(b.named for b in order):
+        return
+    chars = {id(b): b.chars for b in order}
+    for block in reversed(order[1:]):
+        chars[id(block.parent)] += chars[id(block)]
+    article = max((b for b in order if b.tag in ("article", "main") and not b.named and chars[id(b)]), key=lambda b: chars[id(b)], default=page)
+    around, within, outer = set(), {id(article)}, article
+    while outer is not None:
+        around.add(id(outer))
+        outer = outer.parent
+    for block in order[1:]:
+        if id(block.parent) in within:
+            within.add(id(block))
+        most = id(block) in within and block.named == 1 and 2 * chars[id(block)] > chars[id(article)]
+        if block.named and id(block) not in around and not most:
+            block.skipped = True
+
+
 def _density(block: Block, page: Block) -> float:
     """Characters per tag, on a logarithm whose base grows with the share of text in links."""
     if not block.chars:
@@ -116,6 +168,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_named(tree.root)
     page, order = tree.root, [tree.root]
     for block in order:
         order.extend(x for x in block.parts if isinstance(x, Block) and not x.skipped)

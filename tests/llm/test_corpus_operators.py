@@ -167,6 +167,13 @@ def test_best_branch_of_a_reply_tree(spark):
     ("<nav>menu</nav>", ""),
     ("<body><div class='ad'>buy</div><article><h1>T &amp; U</h1><p><b>One<br><p>two  <i>th</i>ree</p></article><footer>f", "T & U One two three"),
     ("<div id=page><div><p>First long paragraph of text here.</p><p>Second one of some length.</p></div><aside>no</aside><div class='comments'><p>nice</p></div></div>", "First long paragraph of text here. Second one of some length."),
+    ("<head><title>T</title><meta name=a><body><article><p>The text of the page.</p></article>", "The text of the page."),
+    ("<head><title>T</title><link rel=a><div><p>The text of the page.</p></div>", "The text of the page."),
+    ("<div class='layout has-sidebar'><div class='content no-comments'><article class='post category-social'><p>The text.</p></article></div><div class='left-sidebar'>no</div></div>", "The text."),
+    ("<div class='widget'><article><p>The text.</p><div class='share-buttons'>no</div></article></div><div id='footer-links-2'>no</div>", "The text."),
+    ("<div class='sidebar'><p>Most of the text of this page.</p></div><div class=ad>buy</div>", "Most of the text of this page."),
+    ("<div class='ad'>An advert that is longer than the text.</div><article><p>The text.</p></article>", "The text."),
+    ("<article><p>The text.</p></article><div class='comment-list'><article class='comment-body'><p>A comment that is longer than the text.</p></article></div>", "The text."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
