@@ -57,11 +57,11 @@ def _signatures(doc: np.ndarray, gram: np.ndarray, count: int) -> np.ndarray:
 def _describe(size: int):
     """Rows of documents (id, set size, signature, bitmap) and of n-grams met repeatedly (gram, count)."""
 
-    def repeated(found: list[np.ndarray]) -> pa.RecordBatch:
+    def repeated(found: list[np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
         gram, count = np.unique(np.concatenate(found), return_counts=True)
         gram, count = gram[count > 1].view(np.int64), count[count > 1]
         none = pa.nulls(len(gram), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(gram), pa.binary()), pa.nulls(len(gram), pa.list_(pa.int64())), pa.array(gram), pa.array(count)], names=["id", "n", "signature", "bitmap", "wide", "gram", "times"])
+        return pa.RecordBatch.from_arrays([pa.nulls(len(gram), id_type), none, none, pa.nulls(len(gram), pa.binary()), pa.nulls(len(gram), pa.list_(pa.int64())), pa.array(gram), pa.array(count)], names=["id", "n", "signature", "bitmap", "wide", "gram", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -77,10 +77,10 @@ def _describe(size: int):
                 found.append(gram)
                 held += len(gram)
                 if held >= COUNTED_AT_ONCE:
-                    yield repeated(found)
+                    yield repeated(found, batch.column(0).type)
                     found, held = [], 0
         if found:
-            yield repeated(found)
+            yield repeated(found, batch.column(0).type)
 
     return run
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +17,52 @@ from blotter.llm.jaccard_join import ngram_jaccard_groups
 from blotter.llm.mixing import mix_sources
 from blotter.llm.quality_rules import quality_verdicts
 from blotter.llm.sharding import assign_shards
-from blotter.llm.storage import use_checkpoint_folder
+from blotter.llm.storage import settle, use_checkpoint_folder
 
 SHARDS = [f"shard-{i:05d}" for i in range(256)]
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """docs with a column row_key that tells rows apart whatever their ids are: (no id, id, file, place in the file).
+
+    Keys sort by id, nulls last. Rows that do not come straight from Parquet files are written first.
+    """
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        docs = settle(docs)
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    return docs.select("*", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), *place).alias("row_key"))
+
+
+def matching(keyed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The documents whose row key is among keys (left_semi) or not (left_anti), without the key."""
+    place = lambda df: df.select(F.col("row_key.file").alias("file"), F.col("row_key.place").alias("place"))
+    rows = keyed.withColumns({"file": F.col("row_key.file"), "place": F.col("row_key.place")})
+    return rows.join(place(keys), ["file", "place"], how).select([c for c in keyed.columns if c != "row_key"])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    verdicts = quality_verdicts(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that the quality rules keep. Of rows with the same id, a label counts for the first."""
+    keyed = with_row_keys(docs)
+    first = keyed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").join(first, "doc_id").select("row_key", "quality")
+    return matching(keyed, quality_verdicts(keyed, labels, id_col="row_key").where("kept"), "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies."""
-    groups = ngram_jaccard_groups(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies: that with the least id, the first of them if it is repeated."""
+    keyed = with_row_keys(docs)
+    groups = ngram_jaccard_groups(keyed, id_col="row_key")
+    same = (F.col("row_key.file") == F.col("component_id.file")) & (F.col("row_key.place") == F.col("component_id.place"))
+    return matching(keyed, groups.where(same), "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = find_contamination(keyed, spark.read.parquet(f"{source_dir}/benchmark.parquet"), id_col="row_key")
+    return matching(keyed, leaks, "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
