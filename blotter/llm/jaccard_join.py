@@ -2,7 +2,7 @@
 
 The join is exact and cuts the n-grams vertically. N-grams have one global order, frequent ones
 last. Two sets that are similar enough share one of the first n-grams of both, so only those are
-shuffled. The order is also cut into fragments: a pair's overlap is counted in each fragment on its
+shuffled. N-grams are also dealt over fragments by their hash: a pair's overlap is counted in each fragment on its
 own and the counts are summed, so no task holds the whole sets of many documents.
 
 Groups of thousands of near copies would give millions of pairs. Equal sets are therefore joined
@@ -189,7 +189,7 @@ def _crossing(percent: int, closest: bool):
 
 
 def _segments(size: int, fragments: int, needed):
-    """(signature, fragment, n-grams) of the needed sets: each is cut where the order of n-grams is cut.
+    """(signature, fragment, n-grams) of the needed sets: the hash of an n-gram gives its fragment.
 
     A task reports equal sets once; different tasks may report the same set.
     """
