@@ -47,10 +47,10 @@ def format_branches(messages: DataFrame, branches: int = 1, learned_role: str =
     messages has conv, id (unique in its conversation), parent, role, text and score. Paths rank by summed
     score (null: 0), then length, then least leaf id. A message whose parent is null or missing is a root;
     messages that answer each other in a circle have no root and are left out. Null roles and texts count as
-    empty. segments is an array of (text, loss) that make up the conversation; loss marks what to learn.
+    empty; messages with a null conv are one conversation. segments is an array of (text, loss) that make up the conversation; loss marks what to learn.
     """
-    messages = settle(messages.select("conv", "id", "parent", "role", "text", "score"))
-    nodes = messages.where("id is not null")
+    messages = settle(messages.select(F.struct("conv").alias("conv"), "id", "parent", "role", "text", "score"))
+    nodes = messages.where("id is not null")  # a struct around conv is never null, so joins match it
     known = nodes.select("conv", F.col("id").alias("parent"), F.lit(True).alias("found"))
     reach = nodes.join(known, ["conv", "parent"], "left").select(
         "conv", "id", F.when(F.col("found"), F.col("parent")).alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"), F.lit(1).cast("long").alias("length")
@@ -76,7 +76,7 @@ def format_branches(messages: DataFrame, branches: int = 1, learned_role: str =
     header = lambda t: F.concat(F.lit(START), F.replace(escape(t["role"]), F.lit("\n"), F.lit(LINE)), F.lit("\n"))
     pieces = lambda t: F.array(segment(header(t), F.lit(False)), segment(escape(t["text"]), t["role"] == learned_role), segment(F.lit(END), F.lit(False)))
     turns = path.join(nodes.drop("score", "parent"), ["conv", "id"]).groupBy("conv", "leaf", "total").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return turns.select("conv", "leaf", F.col("total").alias("score"), F.flatten(F.transform("turns", pieces)).alias("segments"))
+    return turns.select("conv.conv", "leaf", F.col("total").alias("score"), F.flatten(F.transform("turns", pieces)).alias("segments"))
 
 
 def joined(segments: Column) -> Column:

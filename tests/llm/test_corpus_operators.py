@@ -154,6 +154,12 @@ def test_conversations_survive_forged_marks(spark):
     assert got[2].n_turns == 3 and got[2].loss_chars == 0
 
 
+def test_turns_without_a_conversation_id_stay(spark):
+    rows = [(None, 0, "user", "made up"), (None, 1, "assistant", "answer"), (None, 2, "user", "thanks"), (1, 0, "user", "hi")]
+    got = chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in got} == {(None, 3, 6), (1, 1, 0)}
+
+
 def test_best_branch_of_a_reply_tree(spark):
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "bad", 1.0), (1, 3, 1, "assistant", "good", 2.0), (1, 4, 3, "user", "more", None), (1, 8, 9, "user", "circle", 9.0), (1, 9, 8, "user", "circle", 9.0)]
     tree = spark.createDataFrame(rows, "conv long, id long, parent long, role string, text string, score double")
