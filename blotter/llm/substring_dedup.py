@@ -1,10 +1,9 @@
 """Remove word sequences that an earlier document already has.
 
-Every word position starts a suffix. Suffixes are split by their first words into groups that fit in
-memory: a common first word is extended by the next one, and the most common prefixes by the whole window.
-In a group, suffixes that agree on a window's length of words meet in one deep internal node of the
-group's suffix tree; the tree is cut at that depth, as nothing below it changes the result. Every suffix in
-such a node repeats the one of its least document id. Consecutive repeated windows make up the maximal repeats.
+Only repeats of a whole window of words matter, so suffixes are compared by their first `window` words alone: each
+window is a 64-bit hash, and equal hashes repeat the one of the least document id. Consecutive repeated windows make up the
+longer repeats. Windows are split by their first words into groups that fit in memory: a common first word is extended
+by the next one, and the most common prefixes by the whole window.
 
 A task reports each window once, with the least id that has it there, so a passage that a third of
 all documents share reaches its group once per task and not once per document.
@@ -25,7 +24,7 @@ from blotter.llm import words as W
 #: Bits of the first, second and third word's hash that make up a prefix code.
 PREFIX_BITS = (6, 5, 5)
 #: Windows that a task sorts at once.
-SORTED_AT_ONCE = 4_000_000
+SORTED_AT_ONCE = 500_000
 
 
 def _windows(piece: W.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,9 +92,8 @@ def _suffixes(size: int, groups):
         own, counts = np.unique(ids, return_counts=True)
         return group, gram[order].tobytes(), own.tobytes(), counts.astype(np.int32).tobytes()
 
-    def flush(ids: list[np.ndarray], grams: list[np.ndarray], codes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def flush(ids: np.ndarray, gram: np.ndarray, code: np.ndarray) -> Iterator[pa.RecordBatch]:
         first, spread = groups.value
-        ids, gram, code = np.concatenate(ids), np.concatenate(grams), np.concatenate(codes)
         order = np.argsort(gram, kind="stable")
         ids, gram, code = ids[order], gram[order], code[order]
         new = np.ones(len(gram), bool)
@@ -128,10 +126,11 @@ def _suffixes(size: int, groups):
                     kept.append(values)
                 count += len(gram)
                 if count >= SORTED_AT_ONCE:
-                    yield from flush(*held)
+                    whole = [np.concatenate(kept) for kept in held]
                     held, count = ([], [], []), 0
+                    yield from flush(*whole)
         if count:
-            yield from flush(*held)
+            yield from flush(*map(np.concatenate, held))
 
     return run
 
@@ -183,7 +182,7 @@ def _strip(size: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, group_windows: int = 4_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, group_windows: int = 1_000_000) -> DataFrame:
     """(id, n_words, n_removed, text) for every row: its words, joined by one space, without repeated ones.
 
     A word goes if a window of `window` words around it also starts in a document with a smaller id; windows
