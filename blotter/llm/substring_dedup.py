@@ -135,49 +135,76 @@ def _suffixes(size: int, groups):
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """(id, hashes of its repeated windows) for one group."""
-    gram = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]])
-    ids = np.concatenate([np.repeat(np.frombuffer(i.as_py(), np.int64), np.frombuffer(n.as_py(), np.int32)) for i, n in zip(table["ids"], table["counts"])])
-    if table["group"][0].as_py() >= 0:
-        order = np.argsort(gram, kind="stable")
-        gram, ids = gram[order], ids[order]
-        at = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-        repeat = ids > np.repeat(np.minimum.reduceat(ids, at), np.diff(np.append(at, len(gram))))
-        gram, ids = gram[repeat], ids[repeat]
-    order = np.argsort(ids, kind="stable")
-    own, counts = np.unique(ids, return_counts=True)
-    ends = np.cumsum(counts)
-    gram = gram[order]
-    return pa.table({"id": pa.array(own, pa.int64()), "repeated": pa.array([gram[e - n : e].tobytes() for e, n in zip(ends, counts)], pa.binary())})
+def _part(ids: np.ndarray, parts: int) -> np.ndarray:
+    return (W.mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
-def _strip(size: int):
+def _place(parts: int):
+    """Documents with their part; those without an id are dealt out in turn."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeated = batch.column(2)
+            ids = batch.column(0)
+            part = np.where(ids.is_null().to_numpy(False), np.arange(len(ids)) % parts, _part(ids.fill_null(0).to_numpy(), parts))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part)], names=["id", "text", "part"])
+
+    return run
+
+
+def _repeats(parts: int):
+    """The repeated windows of one group by the part that their documents are in: ids and hashes, sorted by id."""
+
+    def run(table: pa.Table) -> pa.Table:
+        gram = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]])
+        ids = np.concatenate([np.repeat(np.frombuffer(i.as_py(), np.int64), np.frombuffer(n.as_py(), np.int32)) for i, n in zip(table["ids"], table["counts"])])
+        if table["group"][0].as_py() >= 0:
+            order = np.argsort(gram, kind="stable")
+            gram, ids = gram[order], ids[order]
+            at = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+            repeat = ids > np.repeat(np.minimum.reduceat(ids, at), np.diff(np.append(at, len(gram))))
+            gram, ids = gram[repeat], ids[repeat]
+        part = _part(ids, parts)
+        order = np.lexsort((ids, part))
+        gram, ids, part = gram[order], ids[order], part[order]
+        edges = np.flatnonzero(np.diff(part, prepend=-1))
+        pieces = list(zip(edges, np.append(edges[1:], len(part))))
+        columns = part[edges], [ids[a:b].tobytes() for a, b in pieces], [gram[a:b].tobytes() for a, b in pieces]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["part", "ids", "grams"])
+
+    return run
+
+
+def _strip(size: int):
+    """The documents of one part without their repeated windows."""
+    schema = pa.schema({"id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string()})
+
+    def run(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        known = [np.concatenate([np.frombuffer(x.as_py(), t) for x in repeats[c]] or [np.zeros(0, t)]) for c, t in (("ids", np.int64), ("grams", np.uint64))]
+        order = np.argsort(known[0], kind="stable")
+        owner, repeated = known[0][order], known[1][order]
+        done = []
+        for batch in docs.select(["id", "text"]).to_batches():
             for piece in W.words(batch.column(1)):
                 count = len(piece.offsets) - 1
                 doc, gram, _ = _windows(piece, size)
                 edges = np.searchsorted(doc, np.arange(count + 1))
                 removed, texts = np.zeros(count, np.int64), []
                 for i in range(count):
-                    own = batch.column(1)[piece.first + i].as_py()
-                    found = (own or "").encode().split()
-                    if repeated[piece.first + i].is_valid:
-                        known = np.frombuffer(b"".join(repeated[piece.first + i].as_py()), np.uint64)
+                    own = batch.column(0)[piece.first + i].as_py()
+                    found = (batch.column(1)[piece.first + i].as_py() or "").encode().split()
+                    start, end = (0, 0) if own is None else np.searchsorted(owner, [own, own + 1])
+                    if end > start:
                         change = np.zeros(len(found) + 1, np.int64)
-                        hits = np.flatnonzero(np.isin(gram[edges[i] : edges[i + 1]], known))
+                        hits = np.flatnonzero(np.isin(gram[edges[i] : edges[i + 1]], repeated[start:end]))
                         np.add.at(change, hits, 1)
                         np.add.at(change, hits + size, -1)
                         keep = np.cumsum(change[:-1]) == 0
                         removed[i] = len(found) - keep.sum()
                         found = compress(found, keep)
                     texts.append(b" ".join(found))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(piece.first, count), pa.array(np.diff(piece.offsets)), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())],
-                    names=["id", "n_words", "n_removed", "text"],
-                )
+                columns = [batch.column(0).slice(piece.first, count), pa.array(np.diff(piece.offsets)), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())]
+                done.append(pa.RecordBatch.from_arrays(columns, schema=schema))
+        return pa.Table.from_batches(done, schema)
 
     return run
 
@@ -195,11 +222,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     counted = named.select("text").mapInArrow(_prefix_counts(window), "code long, times long").groupBy("code").agg(F.sum("times").alias("times")).toArrow()
     counts = np.zeros(1 << sum(PREFIX_BITS), np.int64)
     counts[counted["code"].to_numpy()] = counted["times"].to_numpy()
-    groups = spark.sparkContext.broadcast(prefix_groups(counts, group_windows))
+    first, spread = prefix_groups(counts, group_windows)
+    groups = spark.sparkContext.broadcast((first, spread))
+    parts = 4 * int(first.max() + spread.max())
     suffixes = named.mapInArrow(_suffixes(window, groups), "group long, grams binary, ids binary, counts binary")
-    repeats = suffixes.groupBy("group").applyInArrow(_repeats, "id long, repeated binary")
-    repeats = repeats.groupBy("id").agg(F.collect_list("repeated").alias("repeated"))
-    return docs.join(repeats, "id", "left").select("id", "text", "repeated").mapInArrow(_strip(window), "id long, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)
+    repeats = suffixes.groupBy("group").applyInArrow(_repeats(parts), "part long, ids binary, grams binary")
+    placed = docs.mapInArrow(_place(parts), "id long, text string, part long")
+    stripped = placed.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(_strip(window), "id long, n_words long, n_removed long, text string")
+    return stripped.withColumnRenamed("id", id_col)
 
 
 def strip_document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
