@@ -1,10 +1,11 @@
 """Where the jobs land snapshots and publish tables, and how they replace them.
 
-Every build writes a new version folder, ``<root>/<name>/v<stamp>``, and only
-after that write has succeeded is the catalog table repointed at it. A failed
-build therefore leaves the previous version readable, a rebuild never leaves a
-partition of an earlier build behind, and nothing is deleted: old versions are
-left to the storage's own retention policy. The root comes from the session
+Every build writes a new version folder, ``<root>/<name>/v<stamp>``, and registers it
+as an external table of its own. A table's public name is a view of its newest version, replaced in one
+catalog call once the version is complete. So readers see the old or the new
+rows and never miss the table, a failed build or registration leaves the previous
+version readable, and a rebuild never leaves a partition of an earlier build
+behind. No files are deleted: old versions are left to the storage's own retention policy. The root comes from the session
 setting ``spark.blotter.lake`` or, when unset, a folder under the session's
 warehouse directory, which on a cluster is shared storage.
 """
@@ -17,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.schemas import ddl
 
@@ -94,19 +96,35 @@ class Lake:
         return f"{self.database}.{name}"
 
     def register(self, name: str, path: str, df_schema, partition_by: Sequence[str] = (), source: str | None = None) -> str:
-        """Point the catalog table `name` at a folder, without copying data.
+        """Make a folder readable as the table `name`, without copying data.
 
-        The table is external, so dropping the old definition keeps its files.
         Partitions of a partitioned folder are discovered from its directories.
         source is the fingerprint of the data that the table was computed from, if others may rely on it.
         """
-        table = self.table(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        made_from = f" TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')" if source else ""
-        self.spark.sql(f"CREATE TABLE {table} ({ddl(df_schema)}) USING parquet {parts} LOCATION '{path}'{made_from}")
+        version = f"{name}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}".lower()
+        self.create_version(version, path, df_schema, partition_by)
         if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+            self.spark.catalog.recoverPartitions(self.table(version))
+        return self.point(name, version, source)
+
+    def create_version(self, version: str, path: str, df_schema, partition_by: Sequence[str] = (), clustering: str = "") -> None:
+        """Name a folder as an external table, unless it already has that name."""
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(version)} ({ddl(df_schema)}) USING parquet {parts} {clustering} LOCATION '{path}'")
+
+    def point(self, name: str, version: str, source: str | None = None, keep: int = 3) -> str:
+        """Let the table `name` show a version; the `keep` newest versions that share its prefix stay registered."""
+        table = self.table(name)
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {table}")  # an external table of this name can't become a view
+        made_from = f"TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')" if source else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} {made_from} AS SELECT * FROM {self.table(version)}")
+        prefix = version.rsplit("__", 1)[0] + "__"
+        known = sorted(r.tableName for r in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{prefix}*'").collect())
+        for old in known[:-keep]:
+            if old.startswith(prefix) and old != version and "__" not in old.removeprefix(prefix):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.table(old)}")
         return table
 
     def publish(
@@ -121,17 +139,11 @@ class Lake:
         path = self.write_version(df, name, partition_by, compression)
         return self.register(name, path, df.schema, partition_by, source)
 
-    def open(self, name: str, df_schema, partition_by: Sequence[str] = ()) -> str | None:
-        """Register the latest complete version of a table in a fresh session."""
-        path = self.latest_version(name)
-        return None if path is None else self.register(name, path, df_schema, partition_by)
-
     def fingerprint(self, path: str) -> str:
-        """Tells apart the contents of a file or folder by its path, size, number of files and time of change."""
-        fs, hpath = self._fs(path)
-        summary = fs.getContentSummary(hpath)
-        facts = path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
+        """Tells apart the contents of a file or folder by the path, size and time of change of each of its files."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        facts = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return hashlib.sha256(repr((path, *facts)).encode()).hexdigest()
 
     def published_from(self, name: str, source: str) -> DataFrame | None:
         """The table, if it is there and was computed from the data with this fingerprint."""

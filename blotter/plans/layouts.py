@@ -10,11 +10,17 @@ even a hot (month, category) pair is cut into pieces by the time column.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import with_offense_periods
 
+#: Rows that one file of a period holds at most, about 100 MB.
+ROWS_PER_FILE = 2_000_000
+
 LAYOUTS = ("month_category", "category", "month", "none")
 
 
@@ -33,6 +39,25 @@ def clustered_by_period(clean: DataFrame, period: str = "month", n: int | None =
     )
 
 
+def files_for(rows: int) -> int:
+    """How many files a period with this many rows takes."""
+    return max(1, -(-rows // ROWS_PER_FILE))
+
+
+def packed_by_month(clean: DataFrame, rows: Mapping[dt.date | None, int]) -> DataFrame:
+    """Clean rows plus offense_month, arranged so that each month is written to no more files than it needs.
+
+    rows holds the number of rows of each month, a list bounded by the calendar. Every file is ordered by category.
+    """
+    parts = F.lit(1)
+    for month, count in rows.items():
+        if files_for(count) > 1:
+            parts = F.when(F.col("offense_month").eqNullSafe(F.lit(month)), files_for(count)).otherwise(parts)
+    dated = with_offense_periods(clean, day=False)
+    part = F.pmod(F.xxhash64("crime_id", "offense_date", "masked_address"), parts)
+    return dated.repartition("offense_month", part).sortWithinPartitions("offense_month", F.asc_nulls_first("category"))
+
+
 def lay_out(clean: DataFrame, layout: str, n: int | None = None) -> tuple[DataFrame, list[str]]:
     """Rows arranged for one of the four compared layouts, and its partition columns."""
     if layout == "month_category":

@@ -121,6 +121,8 @@ DAILY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def ddl(schema: T.StructType) -> str:
+def ddl(schema: T.StructType | str) -> str:
     """Column list of a schema in SQL DDL form, for CREATE TABLE statements."""
+    if isinstance(schema, str):
+        return schema
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

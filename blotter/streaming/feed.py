@@ -1,16 +1,15 @@
 """The change feed read as a stream.
 
-Feed files are picked up from a folder in arrival order through a declared
-schema. Changes may arrive after later ones and may arrive twice, and late
-changes must still count, so no watermark drops data: repeated change_ids
-are removed with streaming deduplication, and the latest change per record
-is kept as a streaming max over (change_id, values), which ignores an older
-change that arrives late. State lives in the query's checkpoint folder, so a
-restarted query resumes where it stopped. Sinks are idempotent per epoch.
+Feed files are picked up from a folder through a declared schema; a file is never changed once it is there. Each
+source folder has one lasting checkpoint, so a later call reads only the files that came since. Changes may arrive after later
+ones and may arrive twice. The monthly counts keep the last change of each record next to them and apply only newer ones, so
+that stream needs no state of its own. Sinks are idempotent per epoch.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from blotter.plans.lake import Lake
 
 FEED_FILES = "incident_updates*.parquet"
 HOURLY = "hourly_changes"
+HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, change_kind string, changes bigint"
 LATE = "late_reports"
 
 
@@ -35,11 +35,9 @@ def read_feed_stream(
     return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")  # a match may be a file or a folder of part files
 
 
-def latest_change_per_record(stream: DataFrame) -> DataFrame:
-    """Per crime_id, the change with the largest change_id seen so far (update mode)."""
-    fields = ["change_id", "updated_at", "change_kind", *schemas.CHANGE_RECORD_FIELDS]
-    latest = stream.dropDuplicates(["change_id"]).groupBy("crime_id").agg(F.max(F.struct(*fields)).alias("c"))
-    return latest.select("crime_id", *[F.col(f"c.{f}").alias(f) for f in fields])
+def stream_folder(lake: Lake, job: str, source_dir: str) -> str:
+    """The lasting folder of a job's stream over one source folder."""
+    return f"{lake.root}/_streams/{job}/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _epoch_label(epoch: int) -> str:
@@ -47,18 +45,21 @@ def _epoch_label(epoch: int) -> str:
 
 
 def apply_stream_batch(lake: Lake):
-    """foreachBatch sink: merge one epoch's latest changes; an epoch already committed is skipped."""
+    """foreachBatch sink: merge one epoch's changes; an epoch already committed is skipped."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
         commit = changes.last_commit(lake)
         if commit is None:
             raise RuntimeError("no committed baseline for the stream to update")
         if commit.batch.startswith("stream-epoch-") and commit.batch >= _epoch_label(epoch):
+            changes.show(lake, commit)
             return
-        changes.restore(lake, commit)
-        if batch.isEmpty():
-            return
-        changes.apply_increment(lake, commit, batch, _epoch_label(epoch), record_history=False)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                changes.apply_increment(lake, commit, batch, _epoch_label(epoch), record_history=False)
+        finally:
+            batch.unpersist()
 
     return apply
 
@@ -67,11 +68,9 @@ def run_monthly_counts_stream(
     lake: Lake, folder: str, checkpoint: str, file_glob: str = FEED_FILES, max_files_per_trigger: int | None = None
 ) -> None:
     """Process every feed file available now into the published monthly counts."""
-    stream = read_feed_stream(lake.spark, folder, file_glob, max_files_per_trigger)
     query = (
-        latest_change_per_record(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(apply_stream_batch(lake))
+        read_feed_stream(lake.spark, folder, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(apply_stream_batch(lake))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -80,10 +79,10 @@ def run_monthly_counts_stream(
 
 
 def streaming_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Baseline from the snapshot, then keep the monthly counts current from the streamed feed."""
+    """Keep the monthly counts current from the streamed feed; the first call starts from the snapshot."""
     lake = Lake(spark, job="streaming_monthly_counts")
-    changes.baseline(spark, source_dir, lake)
-    run_monthly_counts_stream(lake, source_dir, lake.new_version_path("_streams/monthly_counts"))
+    commit = changes.continue_or_start(spark, source_dir, lake)
+    run_monthly_counts_stream(lake, source_dir, f"{stream_folder(lake, 'monthly_counts', source_dir)}-{commit.baseline}")
     return changes.committed_counts(lake)
 
 
@@ -94,25 +93,27 @@ def hourly_change_counts(stream: DataFrame) -> DataFrame:
 
 
 def streaming_hourly_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count arriving changes per hour and kind from the streamed feed; state is checkpointed."""
+    """Count arriving changes per hour and kind from the streamed feed; a later call goes on from the stored state."""
     lake = Lake(spark)
+    folder = stream_folder(lake, HOURLY, source_dir)
+    name = f"{HOURLY}_{folder.rsplit('/', 1)[1]}"
 
     def publish(batch: DataFrame, epoch: int) -> None:
         flat = batch.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "change_kind", "changes"
         )
-        lake.publish(flat, HOURLY)
+        lake.register(HOURLY, lake.write_version(flat, name), HOURLY_SCHEMA)
 
     query = (
         hourly_change_counts(read_feed_stream(spark, source_dir))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", lake.new_version_path("_streams/hourly_changes"))
+        .option("checkpointLocation", folder)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.table(lake.table(HOURLY))
+    return spark.read.schema(HOURLY_SCHEMA).parquet(lake.latest_version(name))
 
 
 def late_reports(stream: DataFrame, threshold_days: int = 30) -> DataFrame:
@@ -131,12 +132,12 @@ def late_reports(stream: DataFrame, threshold_days: int = 30) -> DataFrame:
 
 
 def streaming_late_reports(spark: SparkSession, source_dir: str, threshold_days: int = 30) -> DataFrame:
-    """Append flagged late reports from the streamed feed to an output table."""
+    """Append flagged late reports from the streamed feed to an output table; a later call adds those of new files."""
     lake = Lake(spark)
-    out = lake.new_version_path(LATE)
+    out = f"{stream_folder(lake, LATE, source_dir)}-{threshold_days}"
+    flagged = late_reports(read_feed_stream(spark, source_dir), threshold_days)
     query = (
-        late_reports(read_feed_stream(spark, source_dir), threshold_days)
-        .writeStream.outputMode("append")
+        flagged.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -144,9 +145,8 @@ def streaming_late_reports(spark: SparkSession, source_dir: str, threshold_days:
         .start()
     )
     query.awaitTermination()
-    flagged = spark.read.parquet(out)
     lake.register(LATE, out, flagged.schema)
-    return flagged
+    return spark.read.schema(flagged.schema).parquet(out)
 
 
 # -- the same results in DuckDB SQL over the raw tables ---------------------------------
