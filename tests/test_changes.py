@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import signed_counts
 from blotter.operators.changes import apply_changes
 from blotter.operators.cleaning import clean_records
 from blotter.operators.counts import monthly_type_counts
@@ -22,6 +25,8 @@ CASES = [
     (changes.month_revisions, changes.MONTH_REVISIONS_SQL),
     (changes.incident_versions, changes.INCIDENT_VERSIONS_SQL),
     (changes.incremental_refresh, changes.INCREMENTAL_REFRESH_SQL),
+    (changes.undo_feed_day, changes.UNDO_FEED_DAY_SQL),
+    (changes.top_up_from_export, changes.TOP_UP_FROM_EXPORT_SQL),
 ]
 
 
@@ -96,3 +101,59 @@ def test_late_changes_are_applied_but_never_over_newer_ones(spark):
     want = spark_rows(monthly_type_counts(apply_changes(snapshot, everything)))
     assert spark_rows(changes.committed_counts(lake)) == want
     assert any("NEWER" in row for row in want) and not any("OLDER" in row for row in want)
+
+
+def test_counts_follow_changes_without_a_recount(spark):
+    # Made up for the test: one record moves, one goes, one comes twice and one has no id.
+    row = "crime_id string, agency_crimetype_id string, offense_month date, category string"
+    month = dt.date(2022, 3, 1)
+    before = spark.createDataFrame([("a", "T", month, "A"), ("b", "T", month, "B"), ("c", "U", None, None), (None, "T", month, "C")], row)
+    added = spark.createDataFrame([("a", "T", month, "D"), ("d", "U", None, "E"), ("d", "U", None, "E"), (None, "V", month, None)], row)
+    changed = spark.createDataFrame([("a", 7), ("b", 8), ("x", 9)], "crime_id string, change_id bigint")
+    known = signed_counts.record_groups(before).where("crime_id is not null")
+    moves = signed_counts.moved_groups(known, changed, added)
+    counts = signed_counts.published_counts(signed_counts.updated_counts(signed_counts.group_counts(before), moves))
+    after = before.where("crime_id is null or crime_id = 'c'").unionByName(added)
+    assert spark_rows(counts) == spark_rows(monthly_type_counts(after))
+    assert {r[0] for r in signed_counts.moved_months(moves).collect()} == {month, None}
+
+
+def test_a_withdrawn_day_stays_out(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-undo")
+    changes.baseline(spark, folder, lake)
+    raw, updates = tables.read_incident_records(spark, folder), tables.read_incident_updates(spark, folder)
+    early = updates.where("updated_at < '2023-04-20'")
+    changes.refresh_from_feed(lake, early)
+    days = [dt.date(2023, 4, 15), dt.date(2023, 4, 16)]
+    for day in [*days, *days]:
+        changes.withdraw_day(lake, raw, early, day)
+    changes.refresh_from_feed(lake, updates)
+    left = updates.where(~F.to_date("updated_at").isin(days))
+    mark = early.agg(F.max("change_id")).first()[0]
+    left = left.where((F.col("change_id") > mark) | (F.col("updated_at") < "2023-04-20"))
+    expected = apply_changes(clean_records(raw), left)
+    assert spark_rows(changes.committed_counts(lake)) == spark_rows(monthly_type_counts(expected))
+    rows = spark.table(lake.table("incidents_by_month")).select("crime_id", "offense_date", "coord1")
+    assert spark_rows(rows) == spark_rows(expected.select("crime_id", "offense_date", "coord1"))
+
+
+def test_small_files_are_merged_once(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-compact")
+    commit = changes.baseline(spark, folder, lake)
+    rows = changes.curated_rows(lake, commit)
+    before = spark_rows(rows.select("crime_id", "offense_month"))
+    # Made up for the test: one month in five files.
+    month = rows.where("offense_month = '2022-07-01'").drop("offense_month").repartition(5)
+    split = lake.new_version_path("split")
+    month.write.parquet(split)
+    commit.months["2022-07-01"], commit.seq = split, changes.next_number(lake)
+    changes.write_commit(lake, commit)
+    first = {r.offense_month: r for r in changes.compact(lake, changes.last_commit(lake)).collect()}
+    july = first[dt.date(2022, 7, 1)]
+    assert (july.files_before, july.files_after) == (5, 1)
+    commits = changes.next_number(lake)
+    again = changes.compact(lake, changes.last_commit(lake)).collect()
+    assert all(r.files_before == r.files_after == 1 for r in again) and changes.next_number(lake) == commits
+    assert spark_rows(spark.table(lake.table("incidents_by_month")).select("crime_id", "offense_month")) == before

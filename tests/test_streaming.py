@@ -73,3 +73,17 @@ def test_stream_in_shuffled_files_survives_a_restart(spark):
     feed.run_monthly_counts_stream(lake, flat, checkpoint, max_files_per_trigger=1)
     got = spark_rows(spark.table(lake.table("monthly_crime_type_counts")))
     assert got == duck_rows(feed.STREAMING_MONTHLY_COUNTS_SQL, folder)
+
+
+def test_a_second_call_reads_new_files_alone(spark):
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    updates = tables.read_incident_updates(spark, source("sf0.001"))
+    write = lambda rows, name: rows.coalesce(1).write.parquet(f"{folder}/incident_updates-{name}.parquet")
+    write(updates.where("change_id % 2 = 0"), "a")
+    feed.streaming_hourly_changes(spark, folder)
+    first = feed.streaming_late_reports(spark, folder).count()
+    write(updates, "b")  # repeats all changes of the first file
+    want = updates.dropDuplicates(["change_id"])
+    assert feed.streaming_hourly_changes(spark, folder).agg(F.sum("changes")).first()[0] == want.count()
+    late = feed.streaming_late_reports(spark, folder)
+    assert 0 < first < late.count() == late.select("change_id").distinct().count()
