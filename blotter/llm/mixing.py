@@ -71,17 +71,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
         F.map_from_entries(F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "steps")))).alias("named"),
         F.first(F.when(F.col("source").isNull(), F.col("steps")), ignorenulls=True).alias("unnamed"),
     )
-    columns = [F.col(f"doc.{c}") for c in docs.columns]
-    packed = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), source.alias("source")).join(F.broadcast(table))
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns]
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), source.alias("source")).join(F.broadcast(table))
     steps = F.when(F.col("source").isNull(), F.col("unnamed")).otherwise(F.element_at("named", F.col("source")))
     drawn = packed.select("doc", steps.alias("steps"))
     if known.count() > hot:
         others = packed.where(F.col("source").isNotNull() & ~F.map_contains_key("named", F.col("source"))).select("doc", "source")
         drawn = drawn.where("steps IS NOT NULL").unionByName(others.join(known, "source").select("doc", poisson_steps(F.col("rate")).alias("steps")))
-    point = uniform(F.col(f"doc.{id_col}").cast("string"), F.lit(seed))
+    point = uniform(F.col(f"doc.`{id_col}`").cast("string"), F.lit(seed))
     times = F.coalesce(F.size(F.filter("steps", lambda below: below <= point)), F.lit(0))
     copies = drawn.select("doc", times.alias("times")).where("times > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    place = F.xxhash64(F.col(f"doc.{id_col}").cast("string"), "copy", F.lit(seed + 1))
+    place = F.xxhash64(F.col(f"doc.`{id_col}`").cast("string"), "copy", F.lit(seed + 1))
     return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select(*columns)
 
 

@@ -145,19 +145,19 @@ def _planned(cells: list[tuple[tuple[int, ...], dict[str, int]]], slack: float)
         steps.append((rule, lost))
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality", false_rejection: float = 0.02, error: float = 0.05, strata: int = 100) -> dict[str | None, dict[str, float]]:
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality", false_rejection: float = 0.02, error: float = 0.05) -> dict[str | None, dict[str, float]]:
     """The proven cutoffs of each stratum by measure; those of None hold for all strata that are not named.
 
     With probability 1 - error, no stratum loses more than the share `false_rejection` of its good
-    documents. The `strata` largest strata have cutoffs of their own; all others share one rule.
+    documents. Every stratum with labels has cutoffs of its own; those without share one rule, which no label proves.
     """
     spark = measured.sparkSession
     marks = labels.where(F.col(id_col).isNotNull() & F.col(good_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(good_col).alias("good"))
     over = [sum((F.coalesce(F.col(m) > c, F.lit(False)).cast("int") for c in cutoffs), F.lit(0)).alias(m) for m, cutoffs in CUTOFFS.items()]
     kind = F.when(F.col("good") > 0, "good").when(F.col("good").isNotNull(), "bad").otherwise("unknown")
     counts = settle(measured.where(~base_failed()).join(marks, "id", "left").groupBy("stratum", kind.alias("kind"), *over).count())
-    largest = counts.where("stratum IS NOT NULL AND kind <> 'unknown'").groupBy("stratum").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "stratum").limit(strata)
-    own = counts.join(F.broadcast(largest.select("stratum", F.lit(True).alias("own"))), "stratum", "left").withColumn("stratum", F.when(F.col("own"), F.col("stratum")))
+    labelled = counts.where("stratum IS NOT NULL AND kind <> 'unknown'").select("stratum", F.lit(True).alias("own")).distinct()
+    own = counts.join(labelled, "stratum", "left").withColumn("stratum", F.when(F.col("own"), F.col("stratum")))
     cells: dict[str | None, dict[tuple[int, ...], dict[str, int]]] = {None: {}}
     for stratum, kind, *over, n in own.groupBy("stratum", "kind", *CUTOFFS).agg(F.sum("count")).collect():  # at most 1,875 rows a stratum
         cells.setdefault(stratum, {}).setdefault(tuple(over), {"good": 0, "bad": 0, "unknown": 0})[kind] = n

@@ -43,9 +43,9 @@ def assign_shards(docs: DataFrame, shards: list[str], id_col: str = "doc_id", sh
     table = spark.sql(
         "SELECT posexplode(split(:owners, ',')) AS (slot, shard)", args={"owners": ",".join(map(str, slot_table(shards, slots)))}
     ).select("slot", F.get(F.split(F.lit("\n".join(shards)), "\n"), F.col("shard").cast("int")).alias("name"))
-    kept = [F.col(f"doc.{c}") for c in docs.columns if c.lower() != shard_col.lower()]
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != shard_col.lower()]
     slot = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(slots)).cast("int")
-    return docs.select(F.struct(*docs.columns).alias("doc"), slot.alias("slot")).join(F.broadcast(table), "slot", "left").select(*kept, F.col("name").alias(shard_col))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), slot.alias("slot")).join(F.broadcast(table), "slot", "left").select(*kept, F.col("name").alias(shard_col))
 
 
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:

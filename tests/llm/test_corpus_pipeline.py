@@ -21,3 +21,22 @@ def test_stages_decide_by_row(spark, tmp_path):
             kept = spark.read.parquet(f"{tmp_path}/{number}-{step}")
         got = [(r.doc_id, r.text) for r in kept.collect()]
         assert len(got) == len(want) and set(got) == want and kept.columns == docs.columns
+
+
+def test_all_stages_keep_every_column_and_rows_without_ids(spark, tmp_path):
+    own = "concat('Text ', id, ' ', array_join(transform(sequence(1, 70), x -> hex(hash(id, x))), ' '))"
+    docs = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, id, NULL) AS doc_id", f"{own} AS text", "'en' AS lang", "'s' AS source",
+        "concat('a/', id) AS file", "id AS place", "id AS row_key", "id AS doc", "concat('u', id) AS `meta.url`", "'old' AS shard",
+    )
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(result.columns) == sorted(docs.columns)
+    rows = result.drop("shard").distinct()
+    assert rows.exceptAll(docs.drop("shard")).count() == 0
+    unnamed = rows.where("doc_id is null").count()
+    # A Poisson draw with mean 1 takes 63 % of the rows at least once.
+    assert 1150 < unnamed < 1380 and 550 < rows.count() - unnamed < 710
+    assert result.where("doc_id is null").select("shard").distinct().count() > 200
