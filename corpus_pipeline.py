@@ -23,23 +23,29 @@ SHARDS = [f"shard-{i:05d}" for i in range(256)]
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """docs with a column row_key that tells rows apart whatever their ids are: (no id, id, file, place in the file).
+    """Every document packed in a column doc, with what the operators read and two keys.
 
-    Keys sort by id, nulls last. Rows that do not come straight from Parquet files are written first.
+    row_key tells rows apart whatever their ids are: (no id, id, file, place in the file). Keys sort by id, nulls last. Rows that do
+    not come straight from Parquet files are written first. draw stands for the id where chance decides: rows without an id each
+    have their own, which a rerun finds again.
     """
     try:
         docs.select("_metadata.row_index").schema
     except AnalysisException:
         docs = settle(docs)
-    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
-    return docs.select("*", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), *place).alias("row_key"))
+    file, place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    own = F.concat(F.lit("row "), F.xxhash64("text").cast("string"), F.lit(" "), place.cast("string"))
+    return docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "text", "lang", "source",
+        F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), file, place).alias("row_key"),
+        F.coalesce(F.col("doc_id").cast("string"), own).alias("draw"),
+    )
 
 
 def matching(keyed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The documents whose row key is among keys (left_semi) or not (left_anti), without the key."""
-    place = lambda df: df.select(F.col("row_key.file").alias("file"), F.col("row_key.place").alias("place"))
-    rows = keyed.withColumns({"file": F.col("row_key.file"), "place": F.col("row_key.place")})
-    return rows.join(place(keys), ["file", "place"], how).select([c for c in keyed.columns if c != "row_key"])
+    """The documents whose row key is among keys (left_semi) or not (left_anti), unpacked."""
+    spots = lambda df, *more: df.select(*more, F.col("row_key.file").alias("file"), F.col("row_key.place").alias("place"))
+    return spots(keyed, "doc").join(spots(keys), ["file", "place"], how).select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -66,13 +72,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights, in random order."""
-    return mix_sources(docs)
+    """Documents repeated or left out so that sources reach their target weights, in random order. Each row without an id is drawn on its own."""
+    return mix_sources(with_row_keys(docs).select("doc", "draw", "text", "source"), id_col="draw").select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document with the name of its shard."""
-    return assign_shards(docs, SHARDS)
+    """Every document with the name of its shard, which replaces a column `shard`; rows without an id are spread like others."""
+    placed = assign_shards(with_row_keys(docs).select("doc", "draw"), SHARDS, id_col="draw")
+    return placed.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != "shard"], "shard")
 
 
 STAGES = [
