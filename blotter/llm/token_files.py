@@ -6,6 +6,7 @@ ids and lengths. Segments are numbered in the order of the documents, across all
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 import zlib
@@ -22,7 +23,8 @@ from blotter.llm.storage import use_checkpoint_folder
 
 #: A segment is closed when it has so many ids; a longer document is a segment of its own.
 SEGMENT_IDS = 1 << 22
-#: Words whose ids a task remembers before it starts anew.
+MOST_IDS = 1 << 16
+#: Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -37,6 +39,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(model)
+        if self.model.get_vocab_size() > MOST_IDS:
+            raise ValueError(f"the tokenizer has {self.model.get_vocab_size()} ids, files hold at most {MOST_IDS}")
         self._forget()
 
     def _forget(self) -> None:
@@ -67,9 +71,15 @@ class WordEncoder:
         return ids, np.diff(ends[piece.offsets])
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of this worker process; it lasts longer than a task, so that the next one knows the common words."""
+    return WordEncoder(model)
+
+
 def _segments(model, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(model.value)
+        encoder = word_encoder(model.value)
         part, number, held, count = None, 0, [], 0
 
         def close() -> pa.RecordBatch:
