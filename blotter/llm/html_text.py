@@ -3,8 +3,9 @@
 A page is parsed into a tree of block elements. Menus, footers, adverts and the like are known by
 their tags and class names and left out; a class name is not believed where that would drop the article. Each remaining block has a density: characters per tag,
 adjusted by how much of its text stands in links. The block whose children's densities have the
-largest sum holds the article. The least density on the way from it up to the body is the threshold
-that decides which enclosing blocks still belong to it.
+largest sum holds the article. The least density on the way from it up to the body is a threshold: of the blocks around
+the article, those that are mostly links and less dense than this don't belong to it. Headings, short sections and closing
+paragraphs do.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose content is never part of an article.
-SKIPPED = frozenset("aside audio button canvas datalist dialog fieldset footer form head header iframe input map menu nav noscript object option script select style svg template textarea title video".split())
+SKIPPED = frozenset("aside audio button canvas datalist dialog fieldset footer head header iframe input map menu nav noscript object option script select style svg template textarea title video".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content or end tag.
@@ -80,7 +81,8 @@ class _Tree(HTMLParser):
             self._close({"head"}, set())
         if tag in ("html", "body"):
             return
-        named = max((_named(value) for name, value in attrs if value and name in ("class", "id", "role")), default=0)
+        # A form is boilerplate too, but some frameworks write the whole page into one.
+        named = max((_named(value) for name, value in attrs if value and name in ("class", "id", "role")), default=0) or int(tag == "form")
         hidden = any(name == "hidden" for name, _ in attrs)
         if tag in VOID or tag in INLINE:
             self.block.tags += 1
@@ -186,13 +188,13 @@ def main_text(html: str | None) -> str:
     threshold = min(density[id(b)] for b in path)
     article = next((b for b in reversed(path) if b.tag in ("article", "main")), None)
     for outer in path[1:]:
-        beside = [x for x in outer.parts if isinstance(x, Block) and not x.skipped and x.chars and x is not chosen]
+        beside = [x for x in outer.parts if isinstance(x, Block) and not x.skipped and x.chars and x not in path]
         if article is not None and chosen is article:
             break
-        if article is not None and article in path[path.index(outer) :] or all(density[id(x)] >= threshold for x in beside):
-            chosen = outer
-        else:
-            break
+        if article is None or article not in path[path.index(outer) :]:
+            for x in beside:
+                x.skipped = density[id(x)] < threshold and 2 * x.link_chars > x.chars
+        chosen = outer
     pieces, stack = [], [chosen]
     while stack:
         part = stack.pop()
