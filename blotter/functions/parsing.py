@@ -92,3 +92,17 @@ def extract_day(ts: str | Column) -> Column:
 def truncate_month(ts: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a DATE."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+#: Other date formats by name, as the order of their day, month and year for a rewrite to ISO; a time of day may follow.
+DATE_FORMATS = {"day_first": "$3-$2-$1", "month_first": "$3-$1-$2"}
+_SLASHED = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}:\d{2})(:\d{2})?)?\z"
+
+
+def parse_in_format(c: str, name: str) -> Column:
+    """The time that a text such as `13/03/2022 17:45` names in one of DATE_FORMATS; null if it names none. Spaces around it don't matter."""
+    text = F.trim(F.col(c))
+    day = F.regexp_replace(text, _SLASHED, DATE_FORMATS[name])
+    time = F.rpad(F.regexp_replace(text, r"^.{10} ?", ""), 8, ":00")
+    clock = F.when(F.length(text) == 10, "00:00:00").otherwise(time)
+    return F.when(text.rlike(_SLASHED), F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
