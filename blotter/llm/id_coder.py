@@ -9,7 +9,7 @@ each bid held is counted in two contexts, by whether order 2 and order 1 were ri
 both counts are mixed into new probabilities, which drive the arithmetic coder.
 
 Bytes of a run of blocks: 4 for the number of ids, then for each block 4 for its crc32, 4 for the number of its
-16-bit code units, and the units, little-endian throughout. The last block is filled up with zeros.
+32-bit code units, and the units, little-endian throughout. An id takes at most 27 bits, so it settles one unit at most. The last block is filled up with zeros.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ TABLE_BITS = 10
 #: Probabilities are multiples of 2**-SCALE.
 SCALE = 12
 _U = np.uint64
-_TOP, _BOTTOM, _UNIT = _U(1 << 48), _U(1 << 32), _U(16)
+_TOP, _BOTTOM, _UNIT = _U(1 << 32), _U(1 << 28), _U(32)
 #: By symbol: how many bits of the id follow as they are, and the least id of the class.
 _RAW = np.array([0, 0, SMALL, *range(SMALL, 16)], np.uint64)
 _BASE = np.array([0, 0, 0, *(1 << b for b in range(SMALL, 16))], np.int64)
@@ -37,11 +37,13 @@ class BlockError(ValueError):
     """A block's ids do not have its checksum."""
 
 
-def _slots(last: np.ndarray, second: np.ndarray, lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the order-2 and order-1 tables keep the id that follows these."""
-    mask = (1 << TABLE_BITS) - 1
+def _slots(last: np.ndarray, second: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Where the order-2 and order-1 tables, which begin at these places, keep the id that follows these."""
     own = last * 0x9E3779B1
-    return lane + ((own + second * 0x85EBCA77 >> 7) & mask), lane + ((own >> 9) & mask)
+    slots = np.array((own + second * 0x85EBCA77 >> 7, own >> 9))
+    slots &= (1 << TABLE_BITS) - 1
+    slots += tables
+    return slots
 
 
 class _Bids:
@@ -69,7 +71,7 @@ class _Bids:
 
 
 def _due(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Lanes whose first 16 bits are settled; an interval that straddles a carry is first cut short."""
+    """Lanes whose first 32 bits are settled; an interval that straddles a carry is first cut short."""
     settled = (low ^ (low + span)) < _TOP
     short = np.flatnonzero(~settled & (span < _BOTTOM))
     if len(short):
@@ -86,12 +88,13 @@ def encode(ids: np.ndarray) -> bytes:
     now[2:] = grid.T
     lane = np.arange(lanes)
     named = np.zeros((2, BLOCK, lanes), np.int64)
-    for order, slots in enumerate(_slots(now[1:-1], now[:-2], lane << TABLE_BITS)):
-        table = np.zeros(lanes << TABLE_BITS, np.uint16)
-        for at in range(BLOCK if lanes else 0):
-            named[order, at] = table[slots[at]]
-            table[slots[at]] = now[at + 2]
+    slots = _slots(now[1:-1], now[:-2], np.arange(2 * lanes).reshape(2, 1, lanes) << TABLE_BITS)
+    table = np.zeros(2 * lanes << TABLE_BITS, np.uint16)
     now = now[2:]
+    for at in range(BLOCK if lanes else 0):
+        own = slots[:, at]
+        named[:, at] = table[own]
+        table[own] = now[at]
     right = named == now
     symbol = np.where(right[0], 0, np.where(right[1], 1, np.maximum(np.frexp(now)[1] - SMALL, 0) + 2))
     context = np.zeros((BLOCK, lanes), np.int64)
@@ -99,8 +102,8 @@ def encode(ids: np.ndarray) -> bytes:
     raw_bits, raw = _RAW[symbol], np.where(symbol > 1, now - _BASE[symbol], 0).astype(_U)
 
     bids, low, span = _Bids(lanes), np.zeros(lanes, _U), np.full(lanes, ~_U(0))
-    room = 2 * BLOCK + 8
-    units, filled = np.zeros(lanes * room, np.uint16), lane * room
+    room = BLOCK + 2
+    units, filled = np.zeros(lanes * room, np.uint32), lane * room
     for begin in range(0, BLOCK if lanes else 0, PERIOD):
         part = slice(begin, begin + PERIOD)
         bounds, place = bids.bounds(), (context[part] * (SYMBOLS + 1) + symbol[part]) * lanes + lane
@@ -111,21 +114,21 @@ def encode(ids: np.ndarray) -> bytes:
             span *= width[at]
             span >>= raw_bits[begin + at]
             low += span * raw[begin + at]
-            while len(due := _due(low, span)):
-                first = low[due]
-                units[filled[due]] = first >> _U(48)
-                filled[due] += 1
-                low[due] = first << _UNIT
-                span[due] <<= _UNIT
+            due = _due(low, span)
+            first = low[due]
+            units[filled[due]] = first >> _UNIT
+            filled[due] += 1
+            low[due] = first << _UNIT
+            span[due] <<= _UNIT
         bids.learn(context[part], symbol[part])
-    for _ in range(4):
-        units[filled] = low >> _U(48)
+    for _ in range(2):
+        units[filled] = low >> _UNIT
         filled += 1
         low <<= _UNIT
     parts = [np.uint32(len(ids)).tobytes()]
     for k in range(lanes):
         own = units[k * room : filled[k]]
-        parts += [np.array([zlib.crc32(grid[k].astype("<u4")), len(own)], "<u4").tobytes(), own.astype("<u2").tobytes()]
+        parts += [np.array([zlib.crc32(grid[k].astype("<u4")), len(own)], "<u4").tobytes(), own.astype("<u4").tobytes()]
     return b"".join(parts)
 
 
@@ -133,34 +136,35 @@ def decode(data: bytes) -> np.ndarray:
     """The ids; raises BlockError if a checksum does not fit."""
     length = int(np.frombuffer(data, "<u4", 1)[0])
     lanes = -(-length // BLOCK)
-    room, checks, at = 2 * BLOCK + 16, [], 4
+    room, checks, at = BLOCK + 2, [], 4
     units = np.zeros(lanes * room, _U)
     for k in range(lanes):
         check, count = map(int, np.frombuffer(data, "<u4", 2, at))
         if count > room:
             raise BlockError(f"block {k} is damaged")
-        units[k * room : k * room + count] = np.frombuffer(data, "<u2", count, at + 8)
+        units[k * room : k * room + count] = np.frombuffer(data, "<u4", count, at + 8)
         checks.append(check)
-        at += 8 + 2 * count
+        at += 8 + 4 * count
     lane = np.arange(lanes)
     taken, code = lane * room, np.zeros(lanes, _U)
-    for _ in range(4):
+    for _ in range(2):
         code = code << _UNIT | units[taken]
         taken += 1
     bids, low, span = _Bids(lanes), np.zeros(lanes, _U), np.full(lanes, ~_U(0))
-    tables = np.zeros((2, lanes << TABLE_BITS), np.uint16)
+    table, places = np.zeros(2 * lanes << TABLE_BITS, np.uint16), np.arange(2 * lanes).reshape(2, lanes) << TABLE_BITS
     columns, context, symbol = (np.zeros((BLOCK, lanes), np.int64) for _ in range(3))
     last = second = right = np.zeros(lanes, np.int64)
-    inner = (np.arange(1, SYMBOLS) * lanes)[:, None] + lane
     for begin in range(0, BLOCK if lanes else 0, PERIOD):
         bounds = bids.bounds()
+        inner = bounds.reshape(4, SYMBOLS + 1, lanes)[:, 1:-1].transpose(1, 0, 2).reshape(SYMBOLS - 1, -1).astype(np.uint16)
         for at in range(begin, begin + PERIOD):
-            slots = _slots(last, second, lane << TABLE_BITS)
-            two, one = (table[slot].astype(np.int64) for table, slot in zip(tables, slots))
+            slots = _slots(last, second, places)
+            named = table[slots]
             span >>= _U(SCALE)
             context[at] = right
             own = right * ((SYMBOLS + 1) * lanes)
-            found = (bounds[inner + own] <= (code - low) // span).sum(axis=0)
+            aim = ((code - low) // span).astype(np.uint16)
+            found = np.add.reduce(inner.take(right * lanes + lane, axis=1) <= aim, axis=0, dtype=np.int64)
             symbol[at] = found
             place = own + found * lanes + lane
             start = bounds[place]
@@ -168,17 +172,17 @@ def decode(data: bytes) -> np.ndarray:
             span *= bounds[place + lanes] - start
             bits = _RAW[found]
             span >>= bits
-            raw = np.minimum((code - low) // span, (_U(1) << bits) - _U(1))
+            raw = (code - low) // span
             low += span * raw
-            now = np.where(found == 0, two, np.where(found == 1, one, _BASE[found] + raw.astype(np.int64)))
-            while len(due := _due(low, span)):
-                code[due] = code[due] << _UNIT | units[taken[due]]
-                taken[due] += 1
-                low[due] <<= _UNIT
-                span[due] <<= _UNIT
-            tables[0][slots[0]] = now
-            tables[1][slots[1]] = now
-            right = 2 * (two == now) + (one == now)
+            now = np.where(found < 2, named[np.minimum(found, 1), lane], _BASE[found] + raw.astype(np.int64))
+            due = _due(low, span)
+            code[due] = code[due] << _UNIT | units[taken[due]]
+            taken[due] += 1
+            low[due] <<= _UNIT
+            span[due] <<= _UNIT
+            table[slots] = now
+            hit = named == now
+            right = 2 * hit[0] + hit[1]
             last, second = now, last
             columns[at] = now
         bids.learn(context[begin : begin + PERIOD], symbol[begin : begin + PERIOD])

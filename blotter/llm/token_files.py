@@ -26,6 +26,8 @@ SEGMENT_IDS = 1 << 22
 MOST_IDS = 1 << 16
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: So many new words are encoded as one text, with the word MARK between them.
+JOINED_WORDS, MARK = 1000, "0"
 
 
 class WordEncoder:
@@ -41,12 +43,34 @@ class WordEncoder:
         self.model = Tokenizer.from_str(model)
         if self.model.get_vocab_size() > MOST_IDS:
             raise ValueError(f"the tokenizer has {self.model.get_vocab_size()} ids, files hold at most {MOST_IDS}")
+        self.mark = self._ids([MARK])[0][-1]
         self._forget()
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words in order, number of ids of each word).
+
+        Joining saves half the time. Where a word of a part holds the mark itself, its words are encoded one by one.
+        """
+        parts = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        ids, sizes = [], []
+        for part, joined in zip(parts, self._ids([f" {MARK} ".join(part) for part in parts])):
+            marks = np.flatnonzero(joined == self.mark)
+            if len(marks) == len(part) - 1:
+                ids.append(np.delete(joined, marks))
+                sizes.append(np.diff(marks, prepend=-1, append=len(joined)) - 1)
+            else:
+                found = self._ids(part)
+                ids += found
+                sizes.append(np.array([len(x) for x in found], np.int64))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int64) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
     def __call__(self, piece: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all documents of the piece in order, number of ids of each document)."""
         if len(self.known) > REMEMBERED_WORDS:
@@ -55,15 +79,15 @@ class WordEncoder:
         new = np.flatnonzero(~np.isin(wanted, self.known, assume_unique=True))
         if len(new):
             data = piece.data.tobytes()
-            texts = [data[piece.starts[i] : piece.ends[i]].decode() for i in first[new]]
-            found = [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in found], np.int64)
+            texts = {i: data[piece.starts[first[i]] : piece.ends[first[i]]].decode() for i in new.tolist()}
+            new = np.array(sorted(texts, key=lambda i: MARK in texts[i]))  # words with the mark last, so that they share few parts with others
+            ids, sizes = self._encode([texts[i] for i in new.tolist()])
             known = np.concatenate((self.known, wanted[new]))
             order = np.argsort(known, kind="stable")
             self.known = known[order]
             self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))[order]
             self.sizes = np.concatenate((self.sizes, sizes))[order]
-            self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.int64)))
+            self.ids = np.concatenate((self.ids, ids))
         at = np.searchsorted(self.known, wanted)[word]
         sizes = self.sizes[at]
         ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))

@@ -9,10 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import chat, decontamination, html_text, id_coder, jaccard_join, language_id, mixing, quality_rules, sharding, substring_dedup, token_files
+from blotter.llm import words as word_lists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -195,6 +197,24 @@ def test_ids_round_trip_and_damage_is_noticed():
         id_coder.decode(bytes(data))
 
 
+def test_joined_words_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as model:
+        encoder = token_files.WordEncoder(model.read())
+    common = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{'x' * (i // 676)}" for i in range(2500))
+    texts = [common, "0", "10 a0b 0 0.5 00", "İstanbul don't it's <|endoftext|>x0 <|startoftext|>", "", f"{common} 7 0 new", "e\u0301 ０ \u0301a"]
+    ids, sizes = [], []
+    for piece in word_lists.words(pa.array(texts)):
+        own, n = encoder(piece)
+        ids += own.tolist()
+        sizes += n.tolist()
+    want = [e.ids for e in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
+    assert sizes == [len(x) for x in want]
+    assert ids == [i for x in want for i in x]
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, docs, tmp_path):
     import zlib
 
