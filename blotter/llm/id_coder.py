@@ -18,7 +18,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 2048
 PERIOD = 64
 #: Size classes: ids below 2**SMALL, then one class for each further bit.
 SMALL = 9

@@ -25,7 +25,7 @@ from blotter.llm.storage import use_checkpoint_folder
 SEGMENT_IDS = 1 << 22
 MOST_IDS = 1 << 16
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 3_000_000
 #: So many new words are encoded as one text, with the word MARK between them.
 JOINED_WORDS, MARK = 1000, "0"
 
@@ -48,7 +48,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in order, number of ids of each word).
@@ -69,7 +69,7 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int64) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint16) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, piece: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all documents of the piece in order, number of ids of each document)."""
@@ -79,9 +79,10 @@ class WordEncoder:
         new = np.flatnonzero(~np.isin(wanted, self.known, assume_unique=True))
         if len(new):
             data = piece.data.tobytes()
-            texts = {i: data[piece.starts[first[i]] : piece.ends[first[i]]].decode() for i in new.tolist()}
-            new = np.array(sorted(texts, key=lambda i: MARK in texts[i]))  # words with the mark last, so that they share few parts with others
-            ids, sizes = self._encode([texts[i] for i in new.tolist()])
+            texts = [data[a:b].decode() for a, b in zip(piece.starts[first[new]].tolist(), piece.ends[first[new]].tolist())]
+            marked = np.array([MARK in text for text in texts])
+            new = np.concatenate((new[~marked], new[marked]))  # so that words with the mark share few parts with others
+            ids, sizes = self._encode([x for x in texts if MARK not in x] + [x for x in texts if MARK in x])
             known = np.concatenate((self.known, wanted[new]))
             order = np.argsort(known, kind="stable")
             self.known = known[order]
@@ -91,7 +92,7 @@ class WordEncoder:
         at = np.searchsorted(self.known, wanted)[word]
         sizes = self.sizes[at]
         ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])] if len(at) else np.zeros(0, np.int64)
+        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])] if len(at) else np.zeros(0, np.uint16)
         return ids, np.diff(ends[piece.offsets])
 
 
