@@ -43,32 +43,54 @@ def _cells(low: str, high: str) -> Column:
     return F.explode(F.sequence(first, last))
 
 
+def in_precincts(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each point (coord1, coord2 and more columns) with every precinct it lies in, once per precinct.
+
+    The boxes are cut into grid cells so that the join has an equality.
+    """
+    points = points.withColumns({"lat_cell": F.floor(F.col("coord1") * AREA_CELLS), "lon_cell": F.floor(F.col("coord2") * AREA_CELLS)})
+    boxes = areas.where("south < north and west < east").withColumn("lat_cell", _cells("south", "north"))
+    boxes = boxes.withColumn("lon_cell", _cells("west", "east")).select("precinct", "south", "north", "west", "east", "lat_cell", "lon_cell")
+    inside = points.join(boxes, ["lat_cell", "lon_cell"]).where("south <= coord1 and coord1 < north and west <= coord2 and coord2 < east")
+    return inside.drop("south", "north", "west", "east", "lat_cell", "lon_cell").distinct()
+
+
 def precinct_rates(clean: DataFrame, areas: DataFrame, staffing: DataFrame) -> DataFrame:
     """Per staffing row, the incidents in its precinct and month, and their rate per hundred sworn officers.
 
-    Incidents are counted per point and month before they meet the precinct boxes, which are cut into
-    grid cells so that the join has an equality. A point in two boxes of one precinct counts once.
+    Incidents are counted per point and month before they meet the precinct boxes. A point in two boxes of one
+    precinct counts once.
     """
     points = (
         clean.where("crime_id is not null and coord1 is not null and coord2 is not null and offense_date_datetime is not null")
         .groupBy("coord1", "coord2", parsing.truncate_month("offense_date_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumns({"lat_cell": F.floor(F.col("coord1") * AREA_CELLS), "lon_cell": F.floor(F.col("coord2") * AREA_CELLS)})
-    )
-    boxes = areas.where("south < north and west < east").withColumn("lat_cell", _cells("south", "north"))
-    boxes = boxes.withColumn("lon_cell", _cells("west", "east")).select("precinct", "south", "north", "west", "east", "lat_cell", "lon_cell")
-    inside = (
-        points.join(boxes, ["lat_cell", "lon_cell"])
-        .where("south <= coord1 and coord1 < north and west <= coord2 and coord2 < east")
-        .select("precinct", "month", "coord1", "coord2", "n")
-        .distinct()
     )
-    counted = inside.groupBy("precinct", "month").agg(F.sum("n").alias("incidents"))
+    counted = in_precincts(points, areas).groupBy("precinct", "month").agg(F.sum("n").alias("incidents"))
     rows = staffing.join(counted, ["precinct", "month"], "left").withColumn("incidents", F.coalesce("incidents", F.lit(0)).cast("bigint"))
     rate = F.try_divide(F.col("incidents") * F.lit(100.0), F.col("sworn_officers").cast("double"))
     return rows.select("staffing_id", "month", "precinct", "sworn_officers", "incidents", rate.alias("incidents_per_100_officers"))
 
 
+def minor_offense_workload(clean: DataFrame, areas: DataFrame, staffing: DataFrame) -> DataFrame:
+    """Per precinct and year, the share of vandalism and shoplifting misdemeanors, and the officers it stands for.
+
+    Officers are the year's mean over the months that have a figure.
+    """
+    minor = (normal_form("category") == "vandalism") | (normal_form("agency_crimetype_id") == "theft - shoplifting (misd)")
+    points = (
+        clean.where("crime_id is not null and coord1 is not null and coord2 is not null and offense_date_datetime is not null")
+        .groupBy("coord1", "coord2", F.year("offense_date_datetime").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(minor).alias("n_minor"))
+    )
+    counted = in_precincts(points, areas).groupBy("precinct", "year").agg(F.sum("n").alias("incidents"), F.sum("n_minor").alias("minor_incidents"))
+    officers = staffing.groupBy("precinct", F.year("month").alias("year")).agg(F.avg("sworn_officers").alias("sworn_officers"))
+    share = F.col("minor_incidents") / F.col("incidents")
+    return counted.join(officers, ["precinct", "year"], "left").select(
+        "precinct", "year", "incidents", "minor_incidents", share.alias("minor_share"), "sworn_officers", (F.col("sworn_officers") * share).alias("minor_officers")
+    )
+
+
 def near_repeats(raw: DataFrame, category: str = "burglary", days: int = 14, degrees: str = "0.002") -> DataFrame:
     """Per map cell of 0.01 degrees, the incidents of a category and how many are followed by another close by.
 

@@ -22,6 +22,12 @@ def precinct_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return places.precinct_rates(clean_records(tables.read_incident_records(spark, source_dir)), areas, staffing)
 
 
+def minor_offense_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each precinct's work goes into vandalism and shoplifting, year by year."""
+    areas, staffing = (spark.read.parquet(tables.table_path(source_dir, name)) for name in ("precinct_areas", "precinct_staffing"))
+    return places.minor_offense_workload(clean_records(tables.read_incident_records(spark, source_dir)), areas, staffing)
+
+
 def near_repeat_burglaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per map cell, burglaries and those followed by another close by within two weeks."""
     return places.near_repeats(tables.read_incident_records(spark, source_dir))
@@ -46,6 +52,19 @@ FROM precinct_staffing s LEFT JOIN periods p
                                               AND a.west <= p.coord2 AND p.coord2 < a.east)
 GROUP BY 1, 2, 3, 4"""
 
+MINOR_OFFENSE_WORKLOAD_SQL = CLEAN_ROWS_SQL + """
+, located AS (SELECT a.precinct, year(offense_day) AS year, coalesce(lower(trim(category)) = 'vandalism', false)
+                     OR coalesce(lower(trim(agency_crimetype_id)) = 'theft - shoplifting (misd)', false) AS minor
+              FROM periods p JOIN (SELECT DISTINCT precinct FROM precinct_areas) a
+                ON EXISTS (SELECT 1 FROM precinct_areas b WHERE b.precinct = a.precinct AND b.south <= p.coord1 AND p.coord1 < b.north
+                                                            AND b.west <= p.coord2 AND p.coord2 < b.east)
+              WHERE crime_id IS NOT NULL AND offense_day IS NOT NULL)
+, counted AS (SELECT precinct, year, count(*) AS incidents, count(*) FILTER (WHERE minor) AS minor_incidents FROM located GROUP BY 1, 2)
+, officers AS (SELECT precinct, year(month) AS year, avg(sworn_officers) AS sworn_officers FROM precinct_staffing GROUP BY 1, 2)
+SELECT precinct, year, incidents, minor_incidents, minor_incidents / incidents::DOUBLE AS minor_share, sworn_officers,
+       sworn_officers * minor_incidents / incidents::DOUBLE AS minor_officers
+FROM counted LEFT JOIN officers USING (precinct, year)"""
+
 NEAR_REPEAT_BURGLARIES_SQL = f"""
 WITH events AS (
   SELECT crime_id, {sql_parse_time()} AS t, {sql_clean_coordinate('coord1')} AS lat, {sql_clean_coordinate('coord2')} AS lon,

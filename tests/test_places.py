@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, source
 CASES = [
     (places.fill_missing_points, places.FILL_MISSING_POINTS_SQL),
     (places.precinct_rates, places.PRECINCT_RATES_SQL),
+    (places.minor_offense_workload, places.MINOR_OFFENSE_WORKLOAD_SQL),
     (places.near_repeat_burglaries, places.NEAR_REPEAT_BURGLARIES_SQL),
     (profiles.quarantine_trend, profiles.QUARANTINE_TREND_SQL),
     (profiles.quarantine_followup, profiles.QUARANTINE_FOLLOWUP_SQL),
