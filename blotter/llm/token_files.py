@@ -25,7 +25,7 @@ from blotter.llm.storage import use_checkpoint_folder
 SEGMENT_IDS = 1 << 22
 MOST_IDS = 1 << 16
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_500_000
 #: So many new words are encoded as one text, with the word MARK between them.
 JOINED_WORDS, MARK = 1000, "0"
 
