@@ -123,3 +123,39 @@ def near_repeats(raw: DataFrame, category: str = "burglary", days: int = 14, deg
     return events.join(followed, key, "left").groupBy(hundredth("y").alias("lat_cell"), hundredth("x").alias("lon_cell")).agg(
         F.count(F.lit(1)).alias("burglaries"), F.count("_followed").alias("followed")
     )
+
+
+def place_reports(changes: DataFrame, category: str = "burglary") -> DataFrame:
+    """The cleaned reports of a category with time and point, once per change; snapshot records have a null change_id.
+
+    y and x are the coordinates as exact decimals.
+    """
+    rows = changes.where(normal_form("category") == category).select(
+        "change_id", "crime_id", "updated_at", parsing.parse_timestamp("offense_date").alias("offense_date_datetime"), "masked_address",
+        parsing.cast_double("coord1").alias("coord1"), parsing.cast_double("coord2").alias("coord2"),
+        F.col("coord1").try_cast("decimal(38,28)").alias("y"), F.col("coord2").try_cast("decimal(38,28)").alias("x"),
+    )
+    return rows.where(F.col("crime_id").isNotNull() & F.col("offense_date_datetime").isNotNull() & has_point()).distinct()
+
+
+def near_repeat_alerts(reports: DataFrame, earlier: DataFrame, days: int = 14, degrees: str = "0.002") -> DataFrame:
+    """The changes among reports that were sent within `days` of the offense and follow an earlier one close by.
+
+    The earlier one has another id, is a snapshot record or a change with a smaller change_id, and comes more than
+    an hour and at most `days` days before. Both sides meet by grid cell and period; the semi join ends at the first match.
+    """
+    reach = F.lit(degrees).cast("decimal(6,4)")
+    period = F.floor(F.unix_micros(F.col("offense_date_datetime").cast("timestamp")) / F.lit(days * 86_400_000_000))
+    cells = {"row": F.floor(F.col("y") / reach), "column": F.floor(F.col("x") / reach), "period": period}
+    recent = f"change_id is not null and offense_date_datetime between updated_at - interval {days} days and updated_at"
+    around = lambda c, steps: F.explode(F.array(*[F.col(c) + i for i in steps]))
+    before = earlier.select("change_id", "crime_id", "offense_date_datetime", "y", "x").withColumns(cells)
+    for c, steps in {"row": (-1, 0, 1), "column": (-1, 0, 1), "period": (0, 1)}.items():
+        before = before.withColumn(c, around(c, steps))
+    follows = F.expr(
+        "n.row = e.row and n.column = e.column and n.period = e.period and n.crime_id <> e.crime_id and (e.change_id is null or e.change_id < n.change_id) "
+        f"and n.offense_date_datetime > e.offense_date_datetime + interval 1 hour and n.offense_date_datetime <= e.offense_date_datetime + interval {days} days "
+        f"and abs(n.y - e.y) <= {degrees} and abs(n.x - e.x) <= {degrees}"
+    )
+    alerts = reports.where(recent).withColumns(cells).alias("n").join(before.alias("e"), follows, "left_semi")
+    return alerts.select("change_id", "crime_id", "updated_at", "offense_date_datetime", "masked_address", "coord1", "coord2")

@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.functions.parsing import parse_timestamp
 from blotter.operators.changes import days_between
+from blotter.operators.places import near_repeat_alerts, place_reports
 from blotter.plans import changes
 from blotter.plans.lake import Lake
+from blotter.sources import tables
 
 FEED_FILES = "incident_updates*.parquet"
 HOURLY = "hourly_changes"
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, change_kind string, changes bigint"
 LATE = "late_reports"
+ALERTS = "near_repeat_alerts"
+ALERTS_SCHEMA = "change_id bigint, crime_id string, updated_at timestamp_ntz, offense_date_datetime timestamp_ntz, masked_address string, coord1 double, coord2 double"
 
 
 def read_feed_stream(
@@ -149,6 +153,48 @@ def streaming_late_reports(spark: SparkSession, source_dir: str, threshold_days:
     return spark.read.schema(flagged.schema).parquet(out)
 
 
+def alert_batch(known: DataFrame, folder: str):
+    """foreachBatch sink: append the alerts that a batch of changes gives rise to, and keep its burglary reports.
+
+    A change may arrive before one with a smaller change_id, so kept reports are also tested against new ones. What is in the
+    folder's tables already is not appended again, so a batch that is repeated after a failure adds only what is missing.
+    """
+    spark = known.sparkSession
+    reports, alerts = f"{folder}/reports", f"{folder}/alerts"
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        new = place_reports(batch.where("change_kind = 'upsert'")).dropDuplicates(["change_id"]).persist()
+        try:
+            for path, schema in ((reports, new.schema), (alerts, ALERTS_SCHEMA)):
+                spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            kept, sent = spark.read.schema(new.schema).parquet(reports), spark.read.schema(ALERTS_SCHEMA).parquet(alerts)
+            found = near_repeat_alerts(new, known.unionByName(kept).unionByName(new)).unionByName(near_repeat_alerts(kept, new))
+            found.dropDuplicates(["change_id"]).join(sent.select("change_id"), "change_id", "left_anti").write.mode("append").parquet(alerts)
+            new.join(kept.select("change_id"), "change_id", "left_anti").write.mode("append").parquet(reports)
+        finally:
+            new.unpersist()
+
+    return apply
+
+
+def streaming_near_repeat_alerts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for recent burglaries that follow another one close by, as reports stream in; a later call adds those of new files."""
+    lake = Lake(spark)
+    folder = stream_folder(lake, ALERTS, source_dir)
+    snapshot = tables.read_incident_records(spark, source_dir)
+    known = place_reports(snapshot.withColumns({"change_id": F.lit(None).cast("bigint"), "updated_at": F.lit(None).cast("timestamp_ntz")}))
+    query = (
+        read_feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+        .writeStream.foreachBatch(alert_batch(known, folder))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    lake.register(ALERTS, f"{folder}/alerts", ALERTS_SCHEMA)
+    return spark.read.schema(ALERTS_SCHEMA).parquet(f"{folder}/alerts")
+
+
 # -- the same results in DuckDB SQL over the raw tables ---------------------------------
 STREAMING_MONTHLY_COUNTS_SQL = changes.MERGED_MONTHLY_COUNTS_SQL
 
@@ -163,3 +209,17 @@ SELECT change_id, crime_id, updated_at, t AS offense_date_datetime, agency_crime
 FROM (SELECT DISTINCT change_id, crime_id, updated_at, agency_crimetype_id, {changes.sql_parse_time()} AS t
       FROM incident_updates WHERE change_kind = 'upsert')
 WHERE t IS NOT NULL AND epoch_us(updated_at) - epoch_us(t) > 30 * 86400000000"""
+
+
+STREAMING_NEAR_REPEAT_ALERTS_SQL = f"""
+WITH reports AS (
+  SELECT DISTINCT change_id, crime_id, updated_at, {changes.sql_parse_time()} AS t, masked_address, {changes.sql_clean_coordinate('coord1')} AS lat,
+         {changes.sql_clean_coordinate('coord2')} AS lon, TRY_CAST(coord1 AS DECIMAL(30, 20)) AS y, TRY_CAST(coord2 AS DECIMAL(30, 20)) AS x
+  FROM (SELECT change_id, crime_id, updated_at, offense_date, masked_address, category, coord1, coord2 FROM incident_updates WHERE change_kind = 'upsert'
+        UNION ALL SELECT NULL, crime_id, NULL, offense_date, masked_address, category, coord1, coord2 FROM incident_records)
+  WHERE lower(trim(category)) = 'burglary'
+), kept AS (SELECT * FROM reports WHERE crime_id IS NOT NULL AND t IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0))
+SELECT change_id, crime_id, updated_at, t AS offense_date_datetime, masked_address, lat AS coord1, lon AS coord2 FROM kept n
+WHERE change_id IS NOT NULL AND t <= updated_at AND t >= updated_at - INTERVAL 14 DAY AND EXISTS (
+  SELECT 1 FROM kept e WHERE e.crime_id <> n.crime_id AND (e.change_id IS NULL OR e.change_id < n.change_id) AND n.t > e.t + INTERVAL 1 HOUR
+     AND n.t <= e.t + INTERVAL 14 DAY AND abs(n.y - e.y) <= 0.002 AND abs(n.x - e.x) <= 0.002)"""

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.places import place_reports
 from blotter.plans import changes
 from blotter.plans.lake import Lake
 from blotter.sources import tables
@@ -17,6 +18,7 @@ CASES = [
     (feed.streaming_monthly_counts, feed.STREAMING_MONTHLY_COUNTS_SQL),
     (feed.streaming_hourly_changes, feed.STREAMING_HOURLY_CHANGES_SQL),
     (feed.streaming_late_reports, feed.STREAMING_LATE_REPORTS_SQL),
+    (feed.streaming_near_repeat_alerts, feed.STREAMING_NEAR_REPEAT_ALERTS_SQL),
 ]
 
 
@@ -26,6 +28,24 @@ def test_matches_duckdb(spark, job, sql, folder):
     assert_same_rows(job(spark, source(folder)), sql, source(folder))
 
 
+def test_alerts_do_not_depend_on_arrival_order_or_repeats(spark):
+    updates = tables.read_incident_updates(spark, source("sf0.01"))
+    records = tables.read_incident_records(spark, source("sf0.01"))
+    known = place_reports(records.withColumns({"change_id": F.lit(None).cast("bigint"), "updated_at": F.lit(None).cast("timestamp_ntz")}))
+    folder = tempfile.mkdtemp(prefix="alerts-", dir="/tmp")
+    apply = feed.alert_batch(known, folder)
+    for epoch, part in enumerate([2, 0, 2, 1]):
+        apply(updates.where(F.pmod("change_id", F.lit(3)) == part), epoch)
+    got = spark.read.schema(feed.ALERTS_SCHEMA).parquet(f"{folder}/alerts")
+    assert got.count() > 0
+    assert_same_rows(got, feed.STREAMING_NEAR_REPEAT_ALERTS_SQL, source("sf0.01"))
+
+
+def test_later_alert_call_repeats_nothing(spark):
+    first = feed.streaming_near_repeat_alerts(spark, source("odd")).count()
+    assert feed.streaming_near_repeat_alerts(spark, source("odd")).count() == first
+
+
 class Stop(Exception):
     """Raised to simulate a stream stopped inside an epoch."""
 
