@@ -85,6 +85,19 @@ def test_daily_runs_log_what_they_changed_and_continue(spark):
     assert changes.next_number(lake) == before  # no new baseline, no change applied again
 
 
+def test_days_share_one_rewrite_of_the_month_partitions(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-shared")
+    changes.baseline(spark, folder, lake)
+    raw, updates = tables.read_incident_records(spark, folder), tables.read_incident_updates(spark, folder)
+    before = len(lake.list_dirs(lake.folder("incidents_by_month")))
+    last_days = updates.where("updated_at >= '2023-04-27'")
+    changes.run_daily_batches(lake, last_days)
+    assert len(lake.list_dirs(lake.folder("incidents_by_month"))) == before + 1
+    rows = spark.table(lake.table("incidents_by_month")).select("crime_id", "offense_date", "coord1", "city")
+    assert spark_rows(rows) == spark_rows(apply_changes(clean_records(raw), last_days).select(*rows.columns))
+
+
 def test_late_changes_are_applied_but_never_over_newer_ones(spark):
     folder = source("sf0.001")
     lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-late")
