@@ -98,6 +98,27 @@ def test_days_share_one_rewrite_of_the_month_partitions(spark):
     assert spark_rows(rows) == spark_rows(apply_changes(clean_records(raw), last_days).select(*rows.columns))
 
 
+def test_other_refreshes_merge_what_a_stopped_run_left(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-left")
+    changes.baseline(spark, folder, lake)
+    raw, updates = tables.read_incident_records(spark, folder), tables.read_incident_updates(spark, folder)
+
+    def stop(point: str) -> None:
+        if point == "after-2023-04-02":
+            raise Stop(point)
+
+    with pytest.raises(Stop):
+        changes.run_daily_batches(lake, updates, stop)
+    mark = changes.last_commit(lake).high_water_mark
+    applied = updates.where((F.col("change_id") > mark) | (F.to_date("updated_at") <= F.lit(dt.date(2023, 4, 2))))
+    changes.refresh_from_feed(lake, updates)
+    expected = apply_changes(clean_records(raw), applied)
+    rows = spark.table(lake.table("incidents_by_month")).select("crime_id", "offense_date", "coord1")
+    assert spark_rows(rows) == spark_rows(expected.select(*rows.columns))
+    assert spark_rows(changes.committed_counts(lake)) == spark_rows(monthly_type_counts(expected))
+
+
 def test_late_changes_are_applied_but_never_over_newer_ones(spark):
     folder = source("sf0.001")
     lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-late")
