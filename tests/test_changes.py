@@ -190,6 +190,17 @@ def test_few_records_are_replaced_without_a_shuffle_of_the_table(spark):
     assert sorted((r.crime_id or "", r.offense_month.month) for r in got.collect()) == [("", 1), ("", 2), ("b", 2), ("c", 2), ("c", 2)]
 
 
+def test_the_first_refresh_writes_the_month_partitions_once(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-first", job="first")
+    changes.continue_or_start(spark, folder, lake, rows_later=True)
+    raw, updates = tables.read_incident_records(spark, folder), tables.read_incident_updates(spark, folder)
+    changes.refresh_from_feed(lake, updates)
+    assert len(lake.list_dirs(lake.folder("incidents_by_month"))) == 1
+    rows = spark.table(lake.table("incidents_by_month")).select("crime_id", "offense_date", "coord1")
+    assert spark_rows(rows) == spark_rows(apply_changes(clean_records(raw), updates).select(*rows.columns))
+
+
 def test_small_files_are_merged_once(spark):
     folder = source("sf0.001")
     lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-compact")
