@@ -85,8 +85,9 @@ def run_monthly_counts_stream(
 def streaming_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the monthly counts current from the streamed feed; the first call starts from the snapshot."""
     lake = Lake(spark, job="streaming_monthly_counts")
-    commit = changes.continue_or_start(spark, source_dir, lake)
+    commit = changes.continue_or_start(spark, source_dir, lake, rows_later=True)
     run_monthly_counts_stream(lake, source_dir, f"{stream_folder(lake, 'monthly_counts', source_dir)}-{commit.baseline}")
+    changes.merged_commit(lake)  # a stream without a change writes no rows
     return changes.committed_counts(lake)
 
 
