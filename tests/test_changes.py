@@ -153,6 +153,35 @@ def test_counts_follow_changes_without_a_recount(spark):
     assert {r[0] for r in signed_counts.moved_months(moves).collect()} == {month, None}
 
 
+def test_a_day_updates_the_stored_counts_without_a_shuffle(spark):
+    month = dt.date(2022, 3, 1)
+    # Made up for the test: one day empties a group and starts another, and the next one adds to it.
+    groups = lambda kind, n: [("T", month, kind, n)]
+    moves = spark.createDataFrame(
+        [("a", 1, 1, groups("A", 2), groups("B", 1), 1), ("b", 1, 2, [], groups("B", 1), 2)], f"{signed_counts.INDEX_SCHEMA}, run_day int"
+    )
+    daily = signed_counts.count_changes(moves, "run_day")
+    counts = spark.createDataFrame([("T", month, "A", 2, 2)], signed_counts.COUNTS_SCHEMA)
+    first = signed_counts.changed_counts(counts, daily.where("run_day = 1"))
+    assert spark_rows(first) == [("T", month, "B", 1, 1)]
+    assert spark_rows(signed_counts.changed_counts(first, daily.where("run_day = 2"))) == [("T", month, "B", 2, 2)]
+    path = f"{spark.conf.get('spark.blotter.lake')}-day-changes"
+    daily.where("run_day = 1").write.parquet(path)
+    stored = signed_counts.changed_counts(counts, spark.read.parquet(path))
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_day_may_change_no_counts(spark):
+    folder = source("sf0.001")
+    lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-nothing")
+    changes.baseline(spark, folder, lake)
+    before = spark_rows(changes.committed_counts(lake))
+    # Made up for the test: the only change of the day deletes a record that was never there.
+    delete = tables.read_incident_updates(spark, folder).where("change_kind = 'delete'").limit(1).withColumn("crime_id", F.lit("never there"))
+    assert changes.run_daily_batches(lake, delete).high_water_mark is not None
+    assert spark_rows(changes.committed_counts(lake)) == before
+
+
 def test_a_withdrawn_day_stays_out(spark):
     folder = source("sf0.001")
     lake = Lake(spark, root=f"{spark.conf.get('spark.blotter.lake')}-undo")
