@@ -16,12 +16,30 @@ from blotter.operators.reports import COUNT
 from blotter.operators.scalars import with_scalars
 
 
+#: Points that one task of the clustering holds at most, about 160 MB.
+POINTS_PER_TASK = 1_000_000
+
+
 def mappable_points(clean: DataFrame) -> DataFrame:
     """Rows with both coordinates known and not the (0, 0) placeholder."""
     lat, lon = F.col("coord1"), F.col("coord2")
     return clean.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0)))
 
 
+def spread_points(points: DataFrame, per_task: int = POINTS_PER_TASK) -> DataFrame:
+    """The coordinates of points (crime_id, coord1, coord2), dealt over enough tasks if there are more than one should hold.
+
+    Every round of the clustering reads all points again, and a well compressed file has many of them. Dealt points are
+    checkpointed, so that they are dealt once.
+    """
+    tasks = -(-points.count() // per_task)
+    if tasks > 1:
+        # Twice as many, since hashing deals unevenly. Sorted, so that a seed gives the same clusters again.
+        dealt = points.repartition(2 * tasks, "crime_id", "coord1", "coord2").select("coord1", "coord2")
+        return dealt.sortWithinPartitions("coord1", "coord2").checkpoint()
+    return points.select("coord1", "coord2")
+
+
 def hotspot_clusters(clean: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """k hotspot centres of incident coordinates and the incidents nearest to each.
 
@@ -29,7 +47,7 @@ def hotspot_clusters(clean: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     (mean Euclidean distance in degrees of the cluster's points to its centre).
     """
     points = VectorAssembler(inputCols=["coord1", "coord2"], outputCol="features").transform(
-        mappable_points(clean).select("coord1", "coord2")
+        spread_points(mappable_points(clean).select("crime_id", "coord1", "coord2"))
     )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(points)
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]

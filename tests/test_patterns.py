@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from blotter.operators import models, sequences
 from blotter.operators.cleaning import clean_records
 from blotter.plans import patterns
+from blotter.plans.lake import Lake
 from blotter.sources import tables
-from tests.conftest import assert_same_rows, source
+from tests.conftest import assert_same_rows, source, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -118,3 +119,12 @@ def test_forecast_repeats_a_flat_seasonal_series(spark):
     monthly = spark.createDataFrame(rows, "crime_type string, offense_month date, crime_type_category string, monthly_crime_type_count bigint")
     got = sorted((r.forecast_month, r.forecast) for r in models.forecast_monthly_counts(monthly).collect())
     assert got == [(dt.date(2022, m, 1), float(10 + m)) for m in range(1, 13)]
+
+
+def test_clustered_points_are_spread_over_tasks(spark):
+    Lake(spark).checkpoint_dir()
+    points = spark.range(0, 1000, 1, 1).selectExpr("string(id) AS crime_id", "double(id % 7) AS coord1", "double(id % 3) AS coord2")
+    spread = models.spread_points(points, per_task=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) == 1000
+    assert spark_rows(spread) == spark_rows(points.select("coord1", "coord2"))
