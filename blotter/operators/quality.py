@@ -2,9 +2,9 @@
 
 Comparisons are exact: text case and white space matter and a null equals a
 null, which is how Spark's grouping keys already behave. Repeated records
-are found by grouping on all ten columns; the partial aggregate collapses
-copies inside each task, so even a record copied into a third of all rows
-reaches the shuffle as one row per task.
+are found by grouping on all ten columns. Most records occur once, so only
+those whose hash occurs again are grouped: counting hashes takes a task far
+less memory than holding the records themselves.
 """
 
 from __future__ import annotations
@@ -98,9 +98,17 @@ def quarantine_followup(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def repeated_rows(raw: DataFrame, *columns: str) -> DataFrame:
+    """All rows whose `columns` occur at least twice, and rarely another one whose hash is that of a different row."""
+    hashed = raw.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    # Only the repeated hashes are held in memory; a sort-merge join would sort all records.
+    return hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi").drop("_hash")
+
+
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """Records (all ten columns equal) that occur at least twice, with their copies."""
-    counted = raw.groupBy(*RAW_RECORD_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    counted = repeated_rows(raw, *RAW_RECORD_FIELDS).groupBy(*RAW_RECORD_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from blotter.operators import quality
 from blotter.plans import profiles
 from tests.conftest import assert_same_rows, source
 
@@ -51,3 +52,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, zone):
         assert_same_rows(profiles.rolling_category_average(spark, folder), profiles.ROLLING_CATEGORY_AVERAGE_SQL, folder)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_repeated_records_are_grouped(spark):
+    raw = spark.range(0, 1000).selectExpr("string(if(id < 990, id, 7)) AS crime_id", "nullif(id % 2, 0) AS city")
+    rows = quality.repeated_rows(raw, "crime_id")
+    assert rows.groupBy("crime_id").count().collect() == [("7", 11)]
+    nulls = raw.select("city").where("city is null").limit(2)
+    assert quality.repeated_rows(nulls, "city").count() == 2
