@@ -114,7 +114,8 @@ def duplicate_records(raw: DataFrame) -> DataFrame:
 
 def conflicting_crime_ids(raw: DataFrame) -> DataFrame:
     """Crime ids carried by at least two different records."""
-    records = raw.where(F.col("crime_id").isNotNull()).groupBy(*RAW_RECORD_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    named = raw.where(F.col("crime_id").isNotNull())
+    records = repeated_rows(named, "crime_id").groupBy(*RAW_RECORD_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
     per_id = records.groupBy("crime_id").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_n").cast("bigint").alias("row_count")
     )
