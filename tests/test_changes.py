@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import schemas
+from blotter.operators import changes as merging
 from blotter.operators import signed_counts
 from blotter.operators.changes import apply_changes
 from blotter.operators.cleaning import clean_records, with_offense_periods
@@ -37,6 +38,18 @@ def test_matches_duckdb(spark, job, sql, folder):
     assert_same_rows(job(spark, source(folder)), sql, source(folder))
 
 
+def test_many_changes_are_merged_without_sending_all_ids_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(merging, "FEW_RECORDS", 3)
+    empty = dict.fromkeys(schemas.CHANGE_RECORD_FIELDS)
+    record = lambda name, **values: {"crime_id": name, "location": None} | empty | values
+    raw = spark.createDataFrame([record("a"), record("a"), record("b"), record("kept"), record("kept"), record(None)], schemas.RAW_RECORD_SCHEMA)
+    change = lambda n, name, kind, city: {"change_id": n, "updated_at": dt.datetime(2023, 4, 1), "change_kind": kind, "crime_id": name} | empty | {"city": city}
+    feed = [change(1, "a", "upsert", "old"), change(2, "a", "upsert", "new"), change(2, "a", "upsert", "new"), change(3, "b", "delete", None), change(4, "c", "upsert", "first")]
+    merged = apply_changes(clean_records(raw), spark.createDataFrame(feed, schemas.UPDATES_SCHEMA)).select("crime_id", "city", "last_change_id")
+    assert "BroadcastHashJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted([("a", "new", 2), ("c", "first", 4), ("kept", None, None), ("kept", None, None), (None, None, None)], key=repr)
+
+
 class Stop(Exception):
     """Raised to simulate a job stopped at a given point."""
 
