@@ -164,7 +164,7 @@ def decode(data: bytes) -> np.ndarray:
             context[at] = right
             own = right * ((SYMBOLS + 1) * lanes)
             aim = ((code - low) // span).astype(np.uint16)
-            found = np.add.reduce(inner.take(right * lanes + lane, axis=1) <= aim, axis=0, dtype=np.int64)
+            found = np.add.reduce(inner.take(right * lanes + lane, axis=1, mode="clip") <= aim, axis=0, dtype=np.uint8).astype(np.int64)
             symbol[at] = found
             place = own + found * lanes + lane
             start = bounds[place]
@@ -174,7 +174,7 @@ def decode(data: bytes) -> np.ndarray:
             span >>= bits
             raw = (code - low) // span
             low += span * raw
-            now = np.where(found < 2, named[np.minimum(found, 1), lane], _BASE[found] + raw.astype(np.int64))
+            now = np.where(found < 2, np.where(found == 0, *named), _BASE[found] + raw.astype(np.int64))
             due = _due(low, span)
             code[due] = code[due] << _UNIT | units[taken[due]]
             taken[due] += 1

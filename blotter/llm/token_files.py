@@ -7,10 +7,11 @@ ids and lengths. Segments are numbered in the order of the documents, across all
 from __future__ import annotations
 
 import functools
+import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ MOST_IDS = 1 << 16
 REMEMBERED_WORDS = 3_000_000
 #: So many new words are encoded as one text, with the word MARK between them.
 JOINED_WORDS, MARK = 1000, "0"
+#: Signs that often end a word.
+SIGNS = (".", ",")
 
 
 class WordEncoder:
@@ -44,28 +47,48 @@ class WordEncoder:
         if self.model.get_vocab_size() > MOST_IDS:
             raise ValueError(f"the tokenizer has {self.model.get_vocab_size()} ids, files hold at most {MOST_IDS}")
         self.mark = self._ids([MARK])[0][-1]
+        self.last = {"": self._last_ids(json.loads(model)["model"].get("end_of_word_suffix"))}
+        for sign in SIGNS:
+            self.last[sign] = np.arange(MOST_IDS) == self._ids([sign])[0][-1]
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
+        """Known words are sorted by hash; word number n, in the order of their coming, has ids[starts[n]:starts[n + 1]]."""
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint16)
+
+    def _last_ids(self, suffix: str | None) -> np.ndarray:
+        """By id, whether it ends a run of letters or signs; all false if the tokenizer lacks such ids for some of the 256 bytes."""
+        ends = {i: text for text, i in self.model.get_vocab(with_added_tokens=False).items() if suffix and text.endswith(suffix)}
+        last = np.zeros(MOST_IDS, bool)
+        if sum(len(text) == len(suffix) + 1 for text in ends.values()) >= 256:
+            last[list(ends)] = True
+        return last
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in order, number of ids of each word).
 
         Joining saves half the time. Where a word of a part holds the mark itself, its words are encoded one by one.
         """
+        return self._joined(words, f" {MARK} ", lambda joined: np.flatnonzero(joined == self.mark), 1)
+
+    def _encode_plain(self, words: list[str], sign: str) -> tuple[np.ndarray, np.ndarray]:
+        """As _encode for words of letters and then this sign, if any: their last ids show where they end, without marks."""
+        return self._joined(words, " ", lambda joined: np.flatnonzero(self.last[sign][joined])[:-1], 0)
+
+    def _joined(self, words: list[str], between: str, borders: Callable[[np.ndarray], np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in parts; borders finds the ids between words (width 1) or the last id of each word but one (width 0)."""
         parts = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
-        ids, sizes = [], []
-        for part, joined in zip(parts, self._ids([f" {MARK} ".join(part) for part in parts])):
-            marks = np.flatnonzero(joined == self.mark)
-            if len(marks) == len(part) - 1:
-                ids.append(np.delete(joined, marks))
-                sizes.append(np.diff(marks, prepend=-1, append=len(joined)) - 1)
+        ids, sizes = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
+        for part, joined in zip(parts, self._ids([between.join(part) for part in parts])):
+            found = borders(joined)
+            if len(found) == len(part) - 1:
+                ids.append(np.delete(joined, found) if width else joined)
+                sizes.append(np.diff(found, prepend=-1, append=len(joined) - 1 + width) - width)
             else:
-                found = self._ids(part)
-                ids += found
-                sizes.append(np.array([len(x) for x in found], np.int64))
+                own = self._ids(part)
+                ids += own
+                sizes.append(np.array([len(x) for x in own], np.int64))
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -76,23 +99,33 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         wanted, first, word = np.unique(piece.hashes, return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(wanted, self.known, assume_unique=True))
+        at = np.searchsorted(self.known, wanted)
+        fresh = np.ones(len(wanted), bool)
+        inside = at < len(self.known)
+        fresh[inside] = self.known[at[inside]] != wanted[inside]
+        new = np.flatnonzero(fresh)
         if len(new):
             data = piece.data.tobytes()
             texts = [data[a:b].decode() for a, b in zip(piece.starts[first[new]].tolist(), piece.ends[first[new]].tolist())]
-            marked = np.array([MARK in text for text in texts])
-            new = np.concatenate((new[~marked], new[marked]))  # so that words with the mark share few parts with others
-            ids, sizes = self._encode([x for x in texts if MARK not in x] + [x for x in texts if MARK in x])
-            known = np.concatenate((self.known, wanted[new]))
-            order = np.argsort(known, kind="stable")
-            self.known = known[order]
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))[order]
-            self.sizes = np.concatenate((self.sizes, sizes))[order]
+            # Plain words by their sign, then others; words with the mark come last, so that they share few parts with others.
+            ends = ("", *SIGNS)
+            kind = np.array([0 if x.isalpha() else ends.index(x[-1]) if x[-1] in SIGNS and x[:-1].isalpha() else len(ends) + (MARK in x) for x in texts])
+            order = np.argsort(kind, kind="stable")
+            texts, edges = [texts[i] for i in order.tolist()], np.searchsorted(kind[order], np.arange(len(ends) + 1)).tolist()
+            found = [self._encode_plain(texts[a:b], end) for end, a, b in zip(ends, edges, edges[1:])] + [self._encode(texts[edges[-1] :])]
+            ids, sizes = (np.concatenate(x) for x in zip(*found))
+            number = np.empty(len(new), np.int64)
+            number[order] = len(self.known) + np.arange(len(new))
+            before = at[new]
+            self.known, self.number = np.insert(self.known, before, wanted[new]), np.insert(self.number, before, number)
+            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes)))
             self.ids = np.concatenate((self.ids, ids))
-        at = np.searchsorted(self.known, wanted)[word]
-        sizes = self.sizes[at]
+            at += np.cumsum(fresh) - fresh
+        number = self.number[at]
+        starts = self.starts[number]
+        sizes = (self.starts[number + 1] - starts)[word]
         ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])] if len(at) else np.zeros(0, np.uint16)
+        ids = self.ids[np.repeat(starts[word] - ends[:-1], sizes) + np.arange(ends[-1])] if len(word) else np.zeros(0, np.uint16)
         return ids, np.diff(ends[piece.offsets])
 
 

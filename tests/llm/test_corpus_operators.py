@@ -215,6 +215,20 @@ def test_joined_words_have_the_ids_of_the_whole_text():
     assert ids == [i for x in want for i in x]
 
 
+def test_plain_words_are_encoded_without_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as model:
+        encoder = token_files.WordEncoder(model.read())
+    asked, ask = [], encoder._ids
+    encoder._ids = lambda texts: asked.extend(texts) or ask(texts)
+    encode = lambda text: encoder(next(word_lists.words(pa.array([text]))))[0].tolist()
+    whole = lambda text: encoder.model.encode(text, add_special_tokens=False).ids
+    plain = "Some words, añadir más. Straße, ends. Some"
+    assert encode(plain) == whole(plain)
+    assert not any(token_files.MARK in text for text in asked)
+    for text in ("İstanbul İzmir, end. a.b, .. , . x0. don't, 0 été. 中文. ª", plain, "", "one", "two, İ."):
+        assert encode(text) == whole(text)
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, docs, tmp_path):
     import zlib
 
