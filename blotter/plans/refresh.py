@@ -212,7 +212,8 @@ def table_layout_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the four compared layouts and count per month on each, timing both apart.
 
     Timings are logged and kept in the table layout_timings; the result holds
-    the counts of every layout, which must agree.
+    the counts of every layout, which must agree. As each layout holds all rows,
+    their files are compressed with zstd.
     """
     lake = Lake(spark)
     _, external = _upstream_external(spark, source_dir, lake)
@@ -221,7 +222,7 @@ def table_layout_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     for layout in LAYOUTS:
         laid, partition_by = lay_out(clean, layout)
         t0 = time.perf_counter()
-        table = lake.publish(laid, f"layout_{layout}", partition_by=partition_by)
+        table = lake.publish(laid, f"layout_{layout}", partition_by=partition_by, compression="zstd")
         t1 = time.perf_counter()
         result = lake.publish(monthly_counts_from_table(spark, table), f"layout_{layout}_monthly")
         t2 = time.perf_counter()

@@ -66,6 +66,15 @@ def test_snapshot_is_gzip_and_curated_folders_are_months_sorted_by_category(spar
         assert key == sorted(key)
 
 
+def test_layouts_are_written_compactly(spark):
+    import pyarrow.parquet as pq
+
+    refresh.table_layout_variants(spark, source("sf0.001"))
+    for layout in refresh.LAYOUTS:
+        file = spark.table(f"blotter.layout_{layout}").inputFiles()[0].removeprefix("file://")
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_range_query_prunes_partitions(spark):
     from blotter.plans import reports
 
