@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -31,6 +32,19 @@ REMEMBERED_WORDS = 3_000_000
 JOINED_WORDS, MARK = 1000, "0"
 #: Signs that often end a word.
 SIGNS = (".", ",")
+#: A tokenizer with these settings lower-cases texts and encodes runs of letters, digits and runs of signs apart.
+RUNS = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+#: Words that such a tokenizer neither changes nor cuts.
+_SETTLED = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 
 class WordEncoder:
@@ -41,17 +55,46 @@ class WordEncoder:
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.model = Tokenizer.from_str(model)
         if self.model.get_vocab_size() > MOST_IDS:
             raise ValueError(f"the tokenizer has {self.model.get_vocab_size()} ids, files hold at most {MOST_IDS}")
         self.mark = self._ids([MARK])[0][-1]
-        self.last = {"": self._last_ids(json.loads(model)["model"].get("end_of_word_suffix"))}
+        settings = json.loads(model)
+        self.last = {"": self._last_ids(settings["model"].get("end_of_word_suffix"))}
         for sign in SIGNS:
             self.last[sign] = np.arange(MOST_IDS) == self._ids([sign])[0][-1]
+        added = settings.get("added_tokens", [])
+        self.by_runs = all(settings.get(k) == v for k, v in RUNS.items()) and not any(x[k] for x in added for k in ("single_word", "lstrip", "rstrip", "normalized"))
+        self.added = re.compile(b"|".join(re.escape(x["content"].encode()) for x in added) or b"(?!)")
+        self.settled = Tokenizer(self.model.model)
+        self.settled.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self._forget()
 
+    def words(self, column: pa.Array) -> Iterator[W.Words]:
+        """The words of a text column; if the tokenizer allows it, in lower case and cut into runs, so that fewer are distinct."""
+        return W.words(column, shape=self._runs if self.by_runs else None)
+
+    def _runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lower-case A-Z, and cut between letters and ASCII signs or digits, but not after an apostrophe, as in 's.
+
+        A letter stays as it is if the next character might be an accent that joins it. So do the tokenizer's added tokens.
+        """
+        following = np.append(data[1:], np.uint8(0))
+        small = data | np.uint8(32)
+        letter = small - np.uint8(97) < 26
+        lowered = np.where(letter & (following < 0xC4), small, data)
+        sign = ~letter & (data < 128)
+        ends = letter.copy()
+        ends[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # U+00C0 to U+00FF without the signs for times and divided by
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = ends[:-1] & sign[1:] | sign[:-1] & (data[:-1] != 39) & letter[1:]
+        for found in self.added.finditer(data.tobytes()):
+            a, b = found.span()
+            lowered[a:b], cuts[a + 1 : b] = data[a:b], False
+        return lowered, cuts
+
     def _forget(self) -> None:
         """Known words are sorted by hash; word number n, in the order of their coming, has ids[starts[n]:starts[n + 1]]."""
         self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -70,35 +113,58 @@ class WordEncoder:
 
         Joining saves half the time. Where a word of a part holds the mark itself, its words are encoded one by one.
         """
-        return self._joined(words, f" {MARK} ", lambda joined: np.flatnonzero(joined == self.mark), 1)
+        return self._joined(words, f" {MARK} ", lambda joined: np.flatnonzero(joined == self.mark), 1, self._ids)
 
     def _encode_plain(self, words: list[str], sign: str) -> tuple[np.ndarray, np.ndarray]:
         """As _encode for words of letters and then this sign, if any: their last ids show where they end, without marks."""
-        return self._joined(words, " ", lambda joined: np.flatnonzero(self.last[sign][joined])[:-1], 0)
+        return self._joined(words, " ", lambda joined: np.flatnonzero(self.last[sign][joined])[:-1], 0, self._ids)
 
-    def _joined(self, words: list[str], between: str, borders: Callable[[np.ndarray], np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_settled(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As _encode_plain for words that the tokenizer neither changes nor cuts: only its model has work to do."""
+        return self._joined(words, " ", lambda joined: np.flatnonzero(self.last[""][joined])[:-1], 0, functools.partial(self._ids_by, self.settled))
+
+    def _joined(self, words: list[str], between: str, borders: Callable[[np.ndarray], np.ndarray], width: int, encode: Callable[[list[str]], list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words in parts; borders finds the ids between words (width 1) or the last id of each word but one (width 0)."""
         parts = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
         ids, sizes = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
-        for part, joined in zip(parts, self._ids([between.join(part) for part in parts])):
+        for part, joined in zip(parts, encode([between.join(part) for part in parts])):
             found = borders(joined)
             if len(found) == len(part) - 1:
                 ids.append(np.delete(joined, found) if width else joined)
                 sizes.append(np.diff(found, prepend=-1, append=len(joined) - 1 + width) - width)
             else:
-                own = self._ids(part)
+                own = encode(part)
                 ids += own
                 sizes.append(np.array([len(x) for x in own], np.int64))
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint16) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._ids_by(self.model, texts)
+
+    def _ids_by(self, model, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint16) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _kind(self, word: str) -> int:
+        if self.by_runs and _SETTLED(word):
+            return 0
+        if word.isalpha():
+            return 1
+        if word[-1] in SIGNS and word[:-1].isalpha():
+            return 2 + SIGNS.index(word[-1])
+        return 2 + len(SIGNS) + (MARK in word)
 
     def __call__(self, piece: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all documents of the piece in order, number of ids of each document)."""
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        wanted, first, word = np.unique(piece.hashes, return_index=True, return_inverse=True)
+        coded = pa.array(piece.hashes).dictionary_encode()
+        wanted, word = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(wanted)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        wanted, word = wanted[order], rank[word]
+        first = np.empty(len(wanted), np.int64)
+        first[word] = np.arange(len(word))  # any place of the word will do
         at = np.searchsorted(self.known, wanted)
         fresh = np.ones(len(wanted), bool)
         inside = at < len(self.known)
@@ -107,12 +173,12 @@ class WordEncoder:
         if len(new):
             data = piece.data.tobytes()
             texts = [data[a:b].decode() for a, b in zip(piece.starts[first[new]].tolist(), piece.ends[first[new]].tolist())]
-            # Plain words by their sign, then others; words with the mark come last, so that they share few parts with others.
+            # Settled words, plain words by their sign, then others; words with the mark come last, so that they share few parts with others.
             ends = ("", *SIGNS)
-            kind = np.array([0 if x.isalpha() else ends.index(x[-1]) if x[-1] in SIGNS and x[:-1].isalpha() else len(ends) + (MARK in x) for x in texts])
+            kind = np.array([self._kind(x) for x in texts])
             order = np.argsort(kind, kind="stable")
-            texts, edges = [texts[i] for i in order.tolist()], np.searchsorted(kind[order], np.arange(len(ends) + 1)).tolist()
-            found = [self._encode_plain(texts[a:b], end) for end, a, b in zip(ends, edges, edges[1:])] + [self._encode(texts[edges[-1] :])]
+            texts, edges = [texts[i] for i in order.tolist()], np.searchsorted(kind[order], np.arange(len(ends) + 2)).tolist()
+            found = [self._encode_settled(texts[: edges[1]])] + [self._encode_plain(texts[a:b], end) for end, a, b in zip(ends, edges[1:], edges[2:])] + [self._encode(texts[edges[-1] :])]
             ids, sizes = (np.concatenate(x) for x in zip(*found))
             number = np.empty(len(new), np.int64)
             number[order] = len(self.known) + np.arange(len(new))
@@ -151,7 +217,7 @@ def _segments(model, end_id: int):
             if batch.num_rows:
                 part = batch.column(0)[0].as_py()
             names = batch.column(1).to_numpy()
-            for piece in W.words(batch.column(2)):
+            for piece in encoder.words(batch.column(2)):
                 ids, sizes = encoder(piece)
                 ends = np.cumsum(sizes + 1) - 1
                 whole = np.full(len(ids) + len(sizes), end_id, np.int64)

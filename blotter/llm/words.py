@@ -6,7 +6,7 @@ return. UTF-8 never uses those bytes inside a character, so splitting bytes equa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,8 +59,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split and hash the texts of a column, in pieces of about PIECE_BYTES; lower: fold A-Z first."""
+def words(column: pa.Array, lower: bool = False, shape: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None) -> Iterator[Words]:
+    """Split and hash the texts of a column, in pieces of about PIECE_BYTES; lower: fold A-Z first.
+
+    shape gets the bytes of a piece and gives the bytes to use in their place, and where to cut words further.
+    """
     data, offsets = text_bytes(column)
     tables = _byte_codes(), *_powers(max(PIECE_BYTES, int(np.diff(offsets).max(initial=0))))
     first = 0
@@ -69,16 +72,19 @@ def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         piece = data[offsets[first] : offsets[last]]
         if lower:
             piece = np.where((piece >= 65) & (piece <= 90), piece + np.uint8(32), piece)
-        yield _split(first, piece, offsets[first : last + 1] - offsets[first], *tables)
+        piece, cuts = shape(piece) if shape else (piece, None)
+        yield _split(first, piece, offsets[first : last + 1] - offsets[first], *tables, cuts)
         first = last
 
 
-def _split(first: int, data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, up: np.ndarray, down: np.ndarray) -> Words:
+def _split(first: int, data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, up: np.ndarray, down: np.ndarray, cuts: np.ndarray | None) -> Words:
     solid = np.ones(len(data) + 2, bool)
     solid[1:-1] = (data != 32) & ((data < 9) | (data > 13))
     solid[[0, -1]] = False
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     inside = solid[1:-1]
     starts = np.flatnonzero(inside & (edge[:-1] | ~solid[:-2]))
     ends = np.flatnonzero(inside & (edge[1:] | ~solid[2:])) + 1

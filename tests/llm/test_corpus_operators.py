@@ -229,6 +229,36 @@ def test_plain_words_are_encoded_without_marks():
         assert encode(text) == whole(text)
 
 
+def test_runs_of_letters_are_encoded_once_whatever_their_case_and_signs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as model:
+        encoder = token_files.WordEncoder(model.read())
+
+    def encode(text):
+        return [i for piece in encoder.words(pa.array([text])) for i in encoder(piece)[0].tolist()]
+
+    whole = lambda text: encoder.model.encode(text, add_special_tokens=False).ids
+    text = "Rivers rivers, RIVERS. (rivers) rivers;rivers Mère mère."
+    assert encode(text) == whole(text)
+    assert len(encoder.known) == 7  # rivers, mère and five signs
+    # Made-up texts: accents that join the letter before only in one case, contractions, and added tokens within words.
+    for text in ("H\u0331 h\u0331 J\u030c", "don't DON'T 'Stop' x.'s ''ll", "a<|endoftext|>'s <|ENDOFTEXT|> <|endoftext B=\u0338c", "É×a÷b ß. ÿ, 1a2B", "\x00a\x1fB"):
+        assert encode(text) == whole(text)
+
+
+def test_damage_anywhere_in_coded_ids_is_noticed():
+    ids = np.random.default_rng(5).integers(0, 40_000, 5000)
+    data = id_coder.encode(ids)
+    for at in range(4, len(data), 97):
+        damaged = bytearray(data)  # one bit is flipped on purpose
+        damaged[at] ^= 4
+        try:
+            assert np.array_equal(id_coder.decode(bytes(damaged)), ids)
+        except id_coder.BlockError:
+            pass
+    with pytest.raises(id_coder.BlockError):
+        id_coder.decode(data[:-4])
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, docs, tmp_path):
     import zlib
 
